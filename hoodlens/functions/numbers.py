@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from hoodlens.schemas import DECIMAL_12_8
 
 # An integer as text: optional sign, then digits.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal(12,8) as text: optional sign, at most 4 integer and 8 fraction digits.
-DECIMAL_12_8_PATTERN = r"^[+-]?([0-9]{1,4}(\.[0-9]{0,8})?|\.[0-9]{1,8})$"
+DECIMAL_12_8_PATTERN = r"^[+-]?([0-9]{1,4}(\.[0-9]{0,8})?|\.[0-9]{1,8})\z"
 
 
 def _col(c: str | Column) -> Column:

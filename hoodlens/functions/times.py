@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # A comma plus any white space after it separates visit times.
 VISIT_SEPARATOR = r",\s*"
 # The accepted text form of a local time; seconds above 59 are refused here.
-LOCAL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
+LOCAL_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 
 
 def split_visits(date: str | Column = "date") -> Column:

@@ -138,15 +138,22 @@ def avg_checkin(business: DataFrame, checkin: DataFrame, seconds_per_unit: int =
     Both sides are reduced to one row per business before the join, so the join
     is one-to-one and no longer skewed by a business's visit volume.
     """
-    summary = (checkin_business_summary(checkin).where(F.col("dated_rows") > 0)
-               .select("business_id",
-                       F.greatest(F.col("times") - 1, F.lit(0)).alias("n"),
-                       F.coalesce(seconds_between("first_time", "last_time"), F.lit(0)).alias("s")))
+    return avg_checkin_from_summary(business, checkin_business_summary(checkin),
+                                    seconds_per_unit, weight_by_categories)
+
+
+def avg_checkin_from_summary(business: DataFrame, summary: DataFrame, seconds_per_unit: int = 3600,
+                             weight_by_categories: bool = False) -> DataFrame:
+    """``avg_checkin`` from per-business summaries (``dated_rows``, ``times``, first, last)."""
+    gaps = (summary.where(F.col("dated_rows") > 0)
+            .select("business_id",
+                    F.greatest(F.col("times") - 1, F.lit(0)).alias("n"),
+                    F.coalesce(seconds_between("first_time", "last_time"), F.lit(0)).alias("s")))
     if weight_by_categories:
         weights = category_weights(business)
     else:
         weights = listing_neighbourhoods(business).withColumn("weight", F.lit(1).cast("long"))
-    joined = weights.join(summary, "business_id")
+    joined = weights.join(gaps, "business_id")
     return joined.groupBy(*NEIGHBOURHOOD).agg(
         (F.try_divide(F.sum(F.col("weight") * F.col("s")), F.sum(F.col("weight") * F.col("n")))
          / F.lit(seconds_per_unit)).alias("avg_hour"))

@@ -13,8 +13,8 @@ NEIGHBOURHOOD = ["city", "state", "postal_code"]
 # The accepted star ratings: 1.0 to 5.0 in half steps.
 STAR_VALUES = [1.0 + 0.5 * i for i in range(9)]
 # Accepted postal code forms: 5 digits, ZIP+4, and the Canadian letter-digit form.
-POSTAL_CODE_PATTERN = r"^([0-9]{5}|[0-9]{5}-[0-9]{4}|[A-Za-z][0-9][A-Za-z] [0-9][A-Za-z][0-9])$"
-STATE_PATTERN = r"^[A-Z]{2}$"
+POSTAL_CODE_PATTERN = r"^([0-9]{5}|[0-9]{5}-[0-9]{4}|[A-Za-z][0-9][A-Za-z] [0-9][A-Za-z][0-9])\z"
+STATE_PATTERN = r"^[A-Z]{2}\z"
 
 
 def weighted_stars_by_zip(business: DataFrame) -> DataFrame:

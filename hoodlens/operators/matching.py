@@ -144,10 +144,11 @@ def stars_demerits_correlation(business: DataFrame, inspection: DataFrame, ds=No
     s = F.when(both, F.col("stars"))
     d = F.when(both, F.col("demerits"))
     agg = pairs.groupBy("city").agg(
-        F.count_if(both).alias("pairs"), F.corr(s, d).alias("r"),
-        F.var_pop(s).alias("vs"), F.var_pop(d).alias("vd"))
-    ok = (F.col("pairs") >= 2) & (F.col("vs") > 0) & (F.col("vd") > 0)
-    return agg.select("city", "pairs", F.when(ok, F.col("r")).alias("correlation"))
+        F.count_if(both).alias("pairs"), F.covar_pop(s, d).alias("cov"),
+        F.stddev_pop(s).alias("sd_s"), F.stddev_pop(d).alias("sd_d"))
+    ok = (F.col("pairs") >= 2) & (F.col("sd_s") > 0) & (F.col("sd_d") > 0)
+    r = F.try_divide(F.col("cov"), F.col("sd_s") * F.col("sd_d"))
+    return agg.select("city", "pairs", F.when(ok, r).alias("correlation"))
 
 
 def chain_collisions(business: DataFrame, inspection: DataFrame, ds=None) -> DataFrame:

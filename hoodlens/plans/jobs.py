@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from hoodlens import schemas
 from hoodlens.operators import categories, checkins, inspections, listings, matching, profile
 from hoodlens.plans import nightly
-from hoodlens.session import publish_root
+from hoodlens.session import publish_root, state_root
 from hoodlens.sinks import JdbcTables, ParquetTables, default_store
 from hoodlens.sources import archives, feed, tables
+from hoodlens.streaming import checkin_hours, common, latest_grade, refresh
 
 # Embedded in-process database used when no JDBC URL is configured for the session.
 EMBEDDED_JDBC_URL = "jdbc:derby:memory:hoodlens;create=true"
@@ -306,3 +307,50 @@ def jdbc_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     result = categories.business_agg(_b(spark, data_dir))
     return store.overwrite("business_agg", result).select(
         *[F.col(c) for c in schemas.BUSINESS_AGG.fieldNames()])
+
+
+# Streaming ------------------------------------------------------------------
+
+def _stream_folders(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
+    """(output folder, checkpoint) of a streaming job over ``source``.
+
+    The checkpoint is keyed by the source and the output folder together, so a
+    checkpoint is only ever resumed against the output it produced.
+    """
+    out_dir = posixpath.join(publish_root(spark), job, common.source_key(source))
+    return out_dir, posixpath.join(state_root(spark), job, common.source_key(source + out_dir))
+
+
+def latest_grade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest result per permit, maintained by a stream over the inspection snapshots."""
+    source = tables.table_path(data_dir, "inspection")
+    out_dir, checkpoint = _stream_folders(spark, "latest_grade_stream", source)
+    store = ParquetTables(out_dir)
+    stream = common.read_parquet_stream(spark, source, schemas.INSPECTION)
+    common.run_available(latest_grade.start_latest_grade(stream, store, "latest_grade", checkpoint),
+                         checkpoint)
+    return store.read(spark, "latest_grade").select("permit_number", *latest_grade.LATEST_COLUMNS)
+
+
+def avg_checkin_hours_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbourhood check-in hours, maintained by a stream over the check-in chunks."""
+    source = tables.table_path(data_dir, "checkin")
+    out_dir, checkpoint = _stream_folders(spark, "avg_checkin_hours_stream", source)
+    store = ParquetTables(out_dir)
+    stream = common.read_parquet_stream(spark, source, schemas.CHECKIN)
+    common.run_available(checkin_hours.start_checkin_hours(stream, _b(spark, data_dir), store,
+                                                           "avg_checkin_hours"), checkpoint)
+    return store.read(spark, "avg_checkin_hours").select(
+        "city", "state", "postal_code", "avg_hour")
+
+
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Republish the newest day's snapshot as inspection archives arrive; returns health_grade."""
+    source = tables.table_path(data_dir, "inspection_archive")
+    published, state_tables, checkpoint = refresh.refresh_folders(
+        publish_root(spark), state_root(spark), common.source_key(source + publish_root(spark)))
+    job = refresh.NightlyRefresh(_b(spark, data_dir), ParquetTables(state_tables),
+                                 ParquetTables(published))
+    stream = common.read_parquet_stream(spark, source, schemas.INSPECTION_ARCHIVE)
+    common.run_available(refresh.refresh_writer(stream, job), checkpoint)
+    return ParquetTables(published).read(spark, "health_grade").select(*schemas.INSPECTION_COLUMNS)
