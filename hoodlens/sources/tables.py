@@ -42,7 +42,22 @@ def read_business_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_checkin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "checkin")
+    """Check-in chunks, spread over the cluster's cores (parsing them is per-row work)."""
+    return spread(read_table(spark, data_dir, "checkin"))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Make sure a scan feeds at least ``min_partitions`` tasks.
+
+    A large table arrives as many file splits and is returned unchanged.  A table
+    stored in a few large row groups (which Parquet cannot split) would leave most
+    cores idle during per-row work, so it is redistributed round-robin; that
+    shuffle only ever happens for inputs smaller than one split per core.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def read_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
