@@ -155,9 +155,15 @@ def grade_review_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.grade_review(_b(spark, data_dir), _i(spark, data_dir), keep_unmatched=True)
 
 
+def _source_store(spark: SparkSession, job: str, data_dir: str) -> ParquetTables:
+    """A day-partitioned store kept per landing folder, so days from different
+    inputs never mix in one table."""
+    return ParquetTables(posixpath.join(publish_root(spark), job, common.source_key(data_dir)))
+
+
 def grade_review_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs for every day, written partitioned by day (a rerun replaces only its days)."""
-    store = ParquetTables(publish_root(spark))
+    store = _source_store(spark, "backfill", data_dir)
     return store.overwrite_partitions(
         "grade_review_backfill",
         matching.grade_review_backfill(_b(spark, data_dir), _i(spark, data_dir)), "ds"
@@ -276,7 +282,7 @@ def store_inspection_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-partitioned snapshot table rebuilt from the distinct archives."""
     records = archives.read_inspection_archives(
         archives.distinct_archives(tables.read_inspection_archive(spark, data_dir)))
-    store = ParquetTables(publish_root(spark))
+    store = _source_store(spark, "snapshots", data_dir)
     stored = store.overwrite_partitions(
         "inspection_snapshots", records.select(*schemas.INSPECTION_COLUMNS, "ds"), "ds")
     return stored.select(*schemas.INSPECTION_COLUMNS, "ds")
