@@ -324,7 +324,9 @@ def _stream_folders(spark: SparkSession, job: str, source: str) -> tuple[str, st
     checkpoint is only ever resumed against the output it produced.
     """
     out_dir = posixpath.join(publish_root(spark), job, common.source_key(source))
-    return out_dir, posixpath.join(state_root(spark), job, common.source_key(source + out_dir))
+    generation = common.output_generation(spark, out_dir)
+    return out_dir, posixpath.join(state_root(spark), job, common.source_key(source + out_dir),
+                                   generation)
 
 
 def latest_grade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,8 +355,12 @@ def avg_checkin_hours_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish the newest day's snapshot as inspection archives arrive; returns health_grade."""
     source = tables.table_path(data_dir, "inspection_archive")
+    key = common.source_key(source + publish_root(spark))
     published, state_tables, checkpoint = refresh.refresh_folders(
-        publish_root(spark), state_root(spark), common.source_key(source + publish_root(spark)))
+        publish_root(spark), state_root(spark), key)
+    generation = common.output_generation(spark, published)
+    state_tables = posixpath.join(state_tables, generation)
+    checkpoint = posixpath.join(checkpoint, generation)
     job = refresh.NightlyRefresh(_b(spark, data_dir), ParquetTables(state_tables),
                                  ParquetTables(published))
     stream = common.read_parquet_stream(spark, source, schemas.INSPECTION_ARCHIVE)

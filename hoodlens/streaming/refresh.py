@@ -27,13 +27,7 @@ from hoodlens import schemas
 from hoodlens.operators.matching import grade_review
 from hoodlens.sinks import ParquetTables
 from hoodlens.sources.archives import read_inspection_archives
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+from hoodlens.streaming.common import path_exists
 
 
 class NightlyRefresh:
@@ -49,7 +43,7 @@ class NightlyRefresh:
         self.published = published
 
     def _read_if_exists(self, spark: SparkSession, name: str) -> DataFrame | None:
-        if _exists(spark, self.state.path(name)):
+        if path_exists(spark, self.state.path(name)):
             return self.state.read(spark, name)
         return None
 
