@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hoodlens.functions.text import trim_spaces
 from hoodlens.operators.categories import clean_labels
-from hoodlens.operators.inspections import demerits, snapshot
+from hoodlens.operators.inspections import demerits, normalized_grade, snapshot
 
 REVIEW_COLUMNS = ["city", "state", "name", "postal_code", "longitude", "latitude", "stars",
                   "review_count", "address", "current_grade", "current_demerits"]
@@ -98,7 +98,7 @@ def strict_pairs(business: DataFrame, inspection: DataFrame, ds=None,
                                          "categories", "state", "postal_code")
     permits = graded(inspection, ds) if graded_only else snapshot(inspection, ds)
     right = permits.select(*permit_keys(True), "permit_number",
-                           demerits().alias("demerits"))
+                           demerits().alias("demerits"), normalized_grade().alias("grade"))
     return left.join(right, key_names(True))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hoodlens.functions.text import label, neighbourhood_keys
 from hoodlens.functions.joins import join_on_keys
-from hoodlens.operators.checkins import avg_checkin
+from hoodlens.operators.checkins import avg_checkin, listing_neighbourhoods, monthly_checkins
 from hoodlens.operators.matching import strict_pairs
 
 NEIGHBOURHOOD = ["city", "state", "postal_code"]
@@ -55,3 +55,31 @@ def neighborhood_profile(business: DataFrame, checkin: DataFrame, inspection: Da
                       "salon_count", "avg_stars", "avg_checkin_hours",
                       F.coalesce("graded_permits", F.lit(0)).alias("graded_permits"),
                       "avg_demerits")
+
+
+def grade_mix_by_neighbourhood(business: DataFrame, inspection: DataFrame, ds=None,
+                               state: str = "nv") -> DataFrame:
+    """Strictly matched graded permits per neighbourhood and normalised grade.
+
+    The inspection side of the neighbourhood comparison: how many of an area's
+    matched permits hold an A, B, C or X.  A permit counts once per
+    neighbourhood and grade.
+    """
+    pairs = strict_pairs(business, inspection, ds, state=state).select(
+        F.lower("city").alias("city"), F.lower("state").alias("state"),
+        F.lower("postal_code").alias("postal_code"), "permit_number", "grade")
+    return (pairs.groupBy(*NEIGHBOURHOOD, "grade")
+            .agg(F.count_distinct("permit_number").alias("permits")))
+
+
+def monthly_checkins_by_neighbourhood(business: DataFrame, checkin: DataFrame) -> DataFrame:
+    """Check-ins of listed businesses per neighbourhood and calendar month.
+
+    Visits are first counted per business and month (partial aggregation absorbs
+    a hot business), then joined to the listing once per business and month.
+    """
+    per_business = monthly_checkins(checkin)
+    joined = per_business.join(listing_neighbourhoods(business), "business_id")
+    return (joined.groupBy(*NEIGHBOURHOOD, "month")
+            .agg(F.sum("checkins").alias("checkins"),
+                 F.count(F.lit(1)).alias("active_businesses")))

@@ -204,6 +204,14 @@ def neighborhood_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                         _i(spark, data_dir))
 
 
+def grade_mix_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.grade_mix_by_neighbourhood(_b(spark, data_dir), _i(spark, data_dir))
+
+
+def monthly_checkins_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.monthly_checkins_by_neighbourhood(_b(spark, data_dir), _c(spark, data_dir))
+
+
 # Listings -----------------------------------------------------------------
 
 def business_agg(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ executors: ``mapInArrow`` receives archive rows in Arrow batches, opens each
 archive from its bytes, streams the member through the standard CSV reader
 (quoted fields may hold the delimiter, doubled quotes and line breaks) and yields
 Arrow batches of records.  Each archive is handled by one task and is never
-gathered on the driver; memory per task is one archive plus one output batch.
+gathered on the driver.  Input batches are capped by
+``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by default), so a batch
+holds a few archives; memory per task is one batch plus one output batch.
 """
 
 from __future__ import annotations
