@@ -19,8 +19,8 @@ STATE_PATTERN = r"^[A-Z]{2}\z"
 
 def weighted_stars_by_zip(business: DataFrame) -> DataFrame:
     """Businesses, review total and review-weighted mean stars per neighbourhood."""
-    listings = business.select("business_id", *neighbourhood_keys(), "stars", "review_count") \
-        .dropDuplicates(["business_id"])
+    listings = (business.select("business_id", *neighbourhood_keys(), "stars", "review_count")
+                .dropDuplicates(["business_id"]))
     both = F.col("stars").isNotNull() & F.col("review_count").isNotNull()
     weight = F.when(both, F.col("review_count"))
     return listings.groupBy(*NEIGHBOURHOOD).agg(

@@ -94,8 +94,8 @@ def grade_review_backfill(business: DataFrame, inspection: DataFrame) -> DataFra
 def strict_pairs(business: DataFrame, inspection: DataFrame, ds=None,
                  graded_only: bool = True, state: str = "nv") -> DataFrame:
     """Strict pairs with the business id, permit number and parsed demerits."""
-    left = nevada_rows(business, state).select(*business_keys(True), "business_id", "city", "stars",
-                                         "categories", "state", "postal_code")
+    left = nevada_rows(business, state).select(
+        *business_keys(True), "business_id", "city", "stars", "categories", "state", "postal_code")
     permits = graded(inspection, ds) if graded_only else snapshot(inspection, ds)
     right = permits.select(*permit_keys(True), "permit_number",
                            demerits().alias("demerits"), normalized_grade().alias("grade"))

@@ -32,6 +32,13 @@ BUSINESS_ATTRIBUTES = [
 
 BUSINESS_FEED = _struct(("line_no", L), ("line", S))
 
+# The typed table a feed line lands in: its line number and the declared listing fields.
+BUSINESS_FEED_LANDED = _struct(
+    ("line_no", L), ("business_id", S), ("name", S), ("address", S), ("city", S), ("state", S),
+    ("postal_code", S), ("latitude", D), ("longitude", D), ("stars", D), ("review_count", L),
+    ("categories", S),
+)
+
 CHECKIN = _struct(("business_id", S), ("date", S))
 
 # The export's twenty columns, in file order, as the source database declares them.

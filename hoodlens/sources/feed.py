@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-STRING_FIELDS = ["business_id", "name", "address", "city", "state", "postal_code", "categories"]
-DOUBLE_FIELDS = ["latitude", "longitude", "stars"]
-# Output column order of the landed table.
-LANDED_COLUMNS = ["line_no", "business_id", "name", "address", "city", "state", "postal_code",
-                  "latitude", "longitude", "stars", "review_count", "categories"]
+from hoodlens.schemas import BUSINESS_FEED_LANDED
+
+LANDED_COLUMNS = BUSINESS_FEED_LANDED.fieldNames()
+STRING_FIELDS = [f.name for f in BUSINESS_FEED_LANDED if isinstance(f.dataType, T.StringType)]
+DOUBLE_FIELDS = [f.name for f in BUSINESS_FEED_LANDED if isinstance(f.dataType, T.DoubleType)]
 # Variant kinds (as reported by schema_of_variant) that are JSON numbers.
 NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -60,7 +61,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     return parsed.select(
         "line_no", "line",
         (is_object & business_id.isNotNull()).alias("accepted"),
-        *[fields[c].alias(c) for c in LANDED_COLUMNS if c != "line_no"])
+        *[fields[f.name].cast(f.dataType).alias(f.name)
+          for f in BUSINESS_FEED_LANDED if f.name != "line_no"])
 
 
 def land_business_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
