@@ -46,14 +46,17 @@ def _publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 # Check-ins ---------------------------------------------------------------
 
 def explode_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per visit token of every check-in chunk, with its parsed time."""
     return checkins.explode_checkins(_c(spark, data_dir))
 
 
 def checkin_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per visit, the previous visit of the same business and the gap in seconds."""
     return checkins.checkin_gaps(_c(spark, data_dir))
 
 
 def checkin_gap_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per business: visits, first and last visit, and mean hours between visits."""
     return checkins.checkin_gap_totals(_c(spark, data_dir))
 
 
@@ -70,22 +73,27 @@ def orphan_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checkins_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each neighbourhood is busy: check-ins by ISO day of week and hour."""
     return checkins.checkins_by_hour(_b(spark, data_dir), _c(spark, data_dir))
 
 
 def monthly_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check-ins per business and calendar month."""
     return checkins.monthly_checkins(_c(spark, data_dir))
 
 
 def checkin_activity_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active businesses, check-ins and covered time range per neighbourhood."""
     return checkins.checkin_activity_by_zip(_b(spark, data_dir), _c(spark, data_dir))
 
 
 def frequent_checkin_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses drawing at least one percent of all check-ins."""
     return checkins.frequent_checkin_businesses(_c(spark, data_dir))
 
 
 def approx_gap_quantiles_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile gap hours per neighbourhood."""
     return checkins.approx_gap_quantiles_by_zip(_b(spark, data_dir), _c(spark, data_dir))
 
 
@@ -96,6 +104,7 @@ def avg_checkin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def avg_checkin_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hours between check-ins per neighbourhood, each business counted once."""
     return checkins.avg_checkin(_b(spark, data_dir), _c(spark, data_dir),
                                 seconds_per_unit=3600, weight_by_categories=False)
 
@@ -108,34 +117,42 @@ def health_grade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_permit_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each permit's row from the latest snapshot it appears in, with first and last day."""
     return inspections.latest_permit_state(_i(spark, data_dir))
 
 
 def grade_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a permit's grade between consecutive days it appears in."""
     return inspections.grade_changes(_i(spark, data_dir))
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Permits added, removed or changed between the two latest snapshots."""
     return inspections.snapshot_diff(_i(spark, data_dir))
 
 
 def permit_grade_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity intervals of each permit's unchanged inspection result."""
     return inspections.permit_grade_history(_i(spark, data_dir))
 
 
 def grade_distribution_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Permits per five-digit ZIP and grade in the latest snapshot."""
     return inspections.grade_distribution_by_zip(_i(spark, data_dir))
 
 
 def grade_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Permits per grade on every snapshot day, a grade trend."""
     return inspections.grade_counts_by_day(_i(spark, data_dir))
 
 
 def conform_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inspection rows with declared column types and defaults."""
     return inspections.conform_inspection(_i(spark, data_dir))
 
 
 def audit_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of the declared inspection constraints per day and rule."""
     return inspections.audit_inspection(_i(spark, data_dir))
 
 
@@ -148,10 +165,12 @@ def grade_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grade_review_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business-to-grade pairs matched on name, five-digit ZIP and street address."""
     return matching.grade_review(_b(spark, data_dir), _i(spark, data_dir), strict=True)
 
 
 def grade_review_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business-to-grade pairs, keeping Nevada businesses without a permit."""
     return matching.grade_review(_b(spark, data_dir), _i(spark, data_dir), keep_unmatched=True)
 
 
@@ -171,44 +190,54 @@ def grade_review_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_permits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Permits of the latest snapshot that no Nevada business matches strictly."""
     return matching.orphan_permits(_b(spark, data_dir), _i(spark, data_dir))
 
 
 def unmatched_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nevada restaurants without a strictly matching permit."""
     return matching.unmatched_restaurants(_b(spark, data_dir), _i(spark, data_dir))
 
 
 def demerits_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched businesses and permits and mean demerits per category label."""
     return matching.demerits_by_category(_b(spark, data_dir), _i(spark, data_dir))
 
 
 def stars_demerits_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, the correlation of star ratings with inspection demerits."""
     return matching.stars_demerits_correlation(_b(spark, data_dir), _i(spark, data_dir))
 
 
 def chain_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nevada name-and-ZIP groups with several businesses, and their graded permits."""
     return matching.chain_collisions(_b(spark, data_dir), _i(spark, data_dir))
 
 
 def match_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses and permits grouped into clusters of the name-and-ZIP match."""
     return matching.match_clusters(_b(spark, data_dir), _i(spark, data_dir))
 
 
 def rating_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches, mean stars and mean demerits per inspection grade."""
     return matching.rating_by_grade(
         matching.grade_review(_b(spark, data_dir), _i(spark, data_dir)))
 
 
 def neighborhood_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile row per Nevada neighbourhood for comparing areas."""
     return profile.neighborhood_profile(_b(spark, data_dir), _c(spark, data_dir),
                                         _i(spark, data_dir))
 
 
 def grade_mix_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strictly matched graded permits per neighbourhood and grade."""
     return profile.grade_mix_by_neighbourhood(_b(spark, data_dir), _i(spark, data_dir))
 
 
 def monthly_checkins_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check-ins and active businesses per neighbourhood and month."""
     return profile.monthly_checkins_by_neighbourhood(_b(spark, data_dir), _c(spark, data_dir))
 
 
@@ -220,50 +249,62 @@ def business_agg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_agg_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-location category aggregate over trimmed, merged labels."""
     return categories.business_agg(_b(spark, data_dir), clean_categories=True)
 
 
 def business_agg_all_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-location category aggregate keeping businesses without categories."""
     return categories.business_agg(_b(spark, data_dir), keep_uncategorized=True)
 
 
 def business_agg_by_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category aggregate per ZIP instead of per location."""
     return categories.business_agg(_b(spark, data_dir), grain="postal_code")
 
 
 def business_agg_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category aggregate per city."""
     return categories.business_agg(_b(spark, data_dir), grain="city")
 
 
 def explode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per business row and category token."""
     return categories.explode_categories(_b(spark, data_dir))
 
 
 def distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each business once."""
     return categories.distinct_listings(_b(spark, data_dir))
 
 
 def category_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category labels written in several ways, with their businesses."""
     return categories.category_label_variants(_b(spark, data_dir))
 
 
 def top_categories_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most common category labels in each city."""
     return categories.top_categories_by_city(_b(spark, data_dir))
 
 
 def approx_distinct_businesses_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct businesses per category label."""
     return categories.approx_distinct_businesses_by_category(_b(spark, data_dir))
 
 
 def top_rated_by_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best-rated businesses in each postal code."""
     return listings.top_rated_by_postal_code(_b(spark, data_dir))
 
 
 def weighted_stars_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review-weighted mean stars per neighbourhood."""
     return listings.weighted_stars_by_zip(_b(spark, data_dir))
 
 
 def business_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing rows breaking each format rule, as a quality gate."""
     return listings.business_validation(_b(spark, data_dir))
 
 
@@ -276,6 +317,7 @@ def land_business_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and changed businesses in the landed feed relative to the listing."""
     accepted, _ = feed.land_business_feed(tables.read_business_feed(spark, data_dir))
     return listings.feed_changes(accepted, _b(spark, data_dir))
 
@@ -283,6 +325,7 @@ def feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 # Archives, snapshots and publishing ---------------------------------------
 
 def read_inspection_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishment records of every nightly archive."""
     return archives.read_inspection_archives(tables.read_inspection_archive(spark, data_dir))
 
 
