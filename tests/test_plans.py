@@ -47,3 +47,12 @@ def test_listing_scan_reads_only_needed_columns(spark):
     text = plan_text(business_agg(tables.read_business(spark, os.path.join(data_root(), "sf0.001"))))
     schema_line = next(line for line in text.splitlines() if "ReadSchema" in line)
     assert "name" not in schema_line and "address" not in schema_line
+
+
+def test_stored_snapshots_prune_on_day(spark, tmp_path):
+    from hoodlens.operators.inspections import health_grade
+    from hoodlens.sources import raw, tables
+    stored = raw.land(tables.read_inspection(spark, os.path.join(data_root(), "sf0.001")),
+                      str(tmp_path / "snapshots"), "ds")
+    text = plan_text(health_grade(stored, "2019-06-30"))
+    assert "PartitionFilters: [isnotnull(ds" in text and "(ds#" in text
