@@ -79,7 +79,7 @@ def default_store(spark: SparkSession) -> TableStore:
     url = spark.conf.get(JDBC_URL_CONF, None)
     if url:
         prefix = JDBC_URL_CONF.rsplit(".", 1)[0] + "."
-        props = {k[len(prefix):]: v for k, v in spark.sparkContext.getConf().getAll()
+        props = {k[len(prefix):]: v for k, v in spark.conf.getAll.items()
                  if k.startswith(prefix) and k != JDBC_URL_CONF}
         return JdbcTables(url, props)
     return ParquetTables(publish_root(spark))

@@ -30,3 +30,22 @@ def test_jdbc_overwrite_and_truncate(spark):
     assert sorted(r["city"] for r in store.overwrite("hourly", second).collect()) == ["b", "c"]
     keep = JdbcTables(url, {"driver": DERBY}, truncate=True)
     assert keep.overwrite("hourly", first).count() == 1
+
+
+def test_publish_all_through_configured_jdbc(spark):
+    import os
+
+    from hoodlens.plans import jobs
+    from tests.conftest import data_root
+
+    url = f"jdbc:derby:memory:pub{uuid.uuid4().hex[:8]};create=true"
+    spark.conf.set("spark.hoodlens.publish.jdbc.url", url)
+    spark.conf.set("spark.hoodlens.publish.jdbc.driver", DERBY)
+    try:
+        counts = {r["table_name"]: r["rows"] for r in
+                  jobs.publish_all(spark, os.path.join(data_root(), "sf0.001")).collect()}
+        store = JdbcTables(url, {"driver": DERBY})
+        assert {name: store.read(spark, name).count() for name in counts} == counts
+    finally:
+        spark.conf.unset("spark.hoodlens.publish.jdbc.url")
+        spark.conf.unset("spark.hoodlens.publish.jdbc.driver")
