@@ -13,13 +13,14 @@ holds a few archives; memory per task is one batch plus one output batch.
 from __future__ import annotations
 
 import csv
+import functools
 import io
 import sys
 import zipfile
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,12 +84,35 @@ def _to_batch(schema: pa.Schema, name: str, ds, rows: list[list]) -> pa.RecordBa
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
-def read_inspection_archives(archives: DataFrame) -> DataFrame:
-    """One row per data record of every archive: archive name, day and 20 text columns."""
+def read_inspection_archives(archives: DataFrame, member: str = MEMBER) -> DataFrame:
+    """One row per data record of every archive: archive name, day and 20 text columns.
+
+    ``archives`` has ``archive_name``, ``ds`` and ``content``; ``member`` names the
+    CSV inside each archive (other members are ignored).
+    """
     # Ship this module's code with the task, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return archives.select("archive_name", "ds", "content").mapInArrow(
-        _explode_archives, RECORD_SCHEMA)
+        functools.partial(_explode_archives, member=member), RECORD_SCHEMA)
+
+
+# The snapshot day in an archive's file name, as eight digits (yyyyMMdd).
+DAY_IN_NAME = r"(\d{8})"
+
+
+def read_archive_files(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
+    """Archive files in a folder as archive rows, using Spark's ``binaryFile`` source.
+
+    ``archive_name`` is the file name, ``ds`` the day its name carries and
+    ``received_at`` the file's modification time.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
+    name = F.regexp_extract("path", r"([^/]+)$", 1)
+    return files.select(
+        name.alias("archive_name"),
+        F.try_to_date(F.regexp_extract(name, DAY_IN_NAME, 1), "yyyyMMdd").alias("ds"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        "content")
 
 
 def distinct_archives(archives: DataFrame) -> DataFrame:

@@ -153,3 +153,17 @@ def test_feed_landing_real_table(spark, folder):
     got = {r["line_no"]: tuple(r)[1:] for r in accepted.collect()}
     assert got == {n: v for n, v in expected.items() if v is not None}
     assert rejected.count() == sum(v is None for v in expected.values())
+
+
+def test_archive_files_read_like_the_archive_table(spark, tmp_path):
+    folder = os.path.join(data_root(), "sf0.001")
+    raw_rows = tables.read_inspection_archive(spark, folder).collect()
+    for r in raw_rows:
+        (tmp_path / r["archive_name"]).write_bytes(r["content"])
+    (tmp_path / "notes.txt").write_text("not an archive")
+    files = archives.read_archive_files(spark, str(tmp_path))
+    assert sorted((r["archive_name"], r["ds"]) for r in files.collect()) == \
+        sorted((r["archive_name"], r["ds"]) for r in raw_rows)
+    from_files = archives.read_inspection_archives(files).collect()
+    from_table = archives.read_inspection_archives(tables.read_inspection_archive(spark, folder)).collect()
+    assert sorted(map(tuple, from_files), key=repr) == sorted(map(tuple, from_table), key=repr)
