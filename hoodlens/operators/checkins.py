@@ -216,20 +216,35 @@ def frequent_checkin_businesses(checkin: DataFrame, share: float = 0.01) -> Data
 
 
 def approx_gap_quantiles_by_zip(business: DataFrame, checkin: DataFrame,
-                                accuracy: int = 10000) -> DataFrame:
+                                sketch_k: int = 1000) -> DataFrame:
     """Exact gap count and approximate median and 90th-percentile gap hours per neighbourhood.
 
-    Listed neighbourhoods are attached to packed check-in rows before they are
-    unpacked, so the join runs on chunks, not visits.  Quantiles use mergeable
-    ``percentile_approx`` sketches (rank error about ``1/accuracy``).
+    Gaps are sketched per business with mergeable KLL quantile sketches (a hot
+    business is sketched in parts on every task and the parts merged), so the
+    listing join runs on one sketch per business instead of on visits, and the
+    per-neighbourhood result merges those sketches.  With ``sketch_k=1000`` the
+    rank error is about 0.3 % of the neighbourhood's gap count.
     """
-    listed = checkin.join(listing_neighbourhoods(business), "business_id")
-    gaps = gaps_from_times(visit_times(listed, *NEIGHBOURHOOD), *NEIGHBOURHOOD)
-    quantiles = F.percentile_approx("gap_seconds", [0.5, 0.9], accuracy)
-    agg = gaps.groupBy(*NEIGHBOURHOOD).agg(
-        F.count("gap_seconds").alias("gaps"), quantiles.alias("q"))
-    return agg.select(
-        *NEIGHBOURHOOD, "gaps",
-        (F.col("q")[0] / F.lit(3600)).alias("median_gap_hours"),
-        (F.col("q")[1] / F.lit(3600)).alias("p90_gap_hours"),
-    )
+    gaps = checkin_gaps(checkin).where(F.col("gap_seconds").isNotNull())
+    sketches = gaps.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("gaps"),
+        F.kll_sketch_agg_bigint("gap_seconds", sketch_k).alias("sketch"))
+    listed = (listing_neighbourhoods(business)
+              .join(visited_businesses(checkin), "business_id")
+              .join(sketches, "business_id", "left"))
+    merged = listed.groupBy(*NEIGHBOURHOOD).agg(
+        F.coalesce(F.sum("gaps"), F.lit(0)).alias("gaps"),
+        F.kll_merge_agg_bigint("sketch", sketch_k).alias("sketch"))
+
+    def quantile_hours(q: float) -> Column:
+        value = F.kll_sketch_get_quantile_bigint("sketch", F.lit(q))
+        return F.when(F.col("gaps") > 0, value / F.lit(3600))
+
+    return merged.select(*NEIGHBOURHOOD, F.col("gaps").cast("long").alias("gaps"),
+                         quantile_hours(0.5).alias("median_gap_hours"),
+                         quantile_hours(0.9).alias("p90_gap_hours"))
+
+
+def visited_businesses(checkin: DataFrame) -> DataFrame:
+    """Business ids with at least one valid visit time."""
+    return (checkin_business_summary(checkin).where(F.col("times") > 0).select("business_id"))
