@@ -24,17 +24,13 @@ def split_visits(date: str | Column = "date") -> Column:
 
 
 def parse_local_time(token: str | Column) -> Column:
-    """The token as ``timestamp_ntz`` if it is a valid calendar time, else NULL."""
-    t = F.col(token) if isinstance(token, str) else token
-
-    def part(pos: int, length: int) -> Column:
-        return F.substring(t, pos, length).try_cast("int")
+    """The token as ``timestamp_ntz`` if it is a valid calendar time, else NULL.
 
-    return F.when(
-        t.rlike(LOCAL_TIME_PATTERN),
-        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2),
-                                 part(12, 2), part(15, 2), part(18, 2)),
-    )
+    The pattern admits only the exact text form; the cast then rejects
+    impossible dates and times (February 30, month 13, hour 24).
+    """
+    t = F.col(token) if isinstance(token, str) else token
+    return F.when(t.rlike(LOCAL_TIME_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def visit_summary_columns(date: str | Column = "date") -> list[Column]:
