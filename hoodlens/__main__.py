@@ -33,8 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.list or not args.report:
         print("\n".join(sorted(reports)))
         return
-    builder_args = {"master": args.master} if args.master else {}
-    spark = build_session(**builder_args)
+    spark = build_session(args.master)
     result = reports[args.report](spark, args.data_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

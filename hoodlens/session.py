@@ -17,17 +17,21 @@ PUBLISH_DIR_CONF = "spark.hoodlens.publish.dir"
 JDBC_URL_CONF = "spark.hoodlens.publish.jdbc.url"
 
 
-def build_session(master: str = "local[*]", app_name: str = "hoodlens",
+def build_session(master: str | None = None, app_name: str = "hoodlens",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings these jobs are tuned for.
 
-    Adaptive execution re-plans joins from measured sizes (so a side is broadcast
-    only when its actual size is under the threshold), coalesces small shuffle
-    partitions and splits skewed ones.
+    ``master`` is set only when given, so a job launched by ``spark-submit`` runs
+    on the cluster it was submitted to.  Adaptive execution re-plans joins from
+    measured sizes (so a side is broadcast only when its actual size is under the
+    threshold), coalesces small shuffle partitions and splits skewed ones.
     """
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
