@@ -39,10 +39,13 @@ def explode_checkins(checkin: DataFrame) -> DataFrame:
 
 
 def visit_times(checkin: DataFrame, *carry: str) -> DataFrame:
-    """One row per valid visit time: ``business_id``, ``checkin_time`` and ``carry``."""
-    tokens = checkin.select("business_id", *carry, F.explode(split_visits()).alias("token"))
-    return (tokens.select("business_id", *carry, parse_local_time("token").alias("checkin_time"))
-            .where(F.col("checkin_time").isNotNull()))
+    """One row per valid visit time: ``business_id``, ``checkin_time`` and ``carry``.
+
+    Tokens are parsed and filtered inside the packed array before it is
+    exploded, so each token is parsed once and invalid ones never become rows.
+    """
+    times = F.filter(F.transform(split_visits(), parse_local_time), lambda t: t.isNotNull())
+    return checkin.select("business_id", *carry, F.explode(times).alias("checkin_time"))
 
 
 def bad_checkin_tokens(checkin: DataFrame) -> DataFrame:
