@@ -85,20 +85,34 @@ def checkin_gap_totals(checkin: DataFrame) -> DataFrame:
     )
 
 
-def gaps_from_times(times: DataFrame, *carry: str) -> DataFrame:
+# Bucket grains for per-visit gaps: the zone-free columns that, with the business
+# id, key a bucket (in time order).
+BUCKETS = {
+    "day": {"day": lambda t: F.to_date(t)},
+    "hour": {"day": lambda t: F.to_date(t), "hour": lambda t: F.hour(t)},
+}
+
+
+def gaps_from_times(times: DataFrame, *carry: str, bucket: str = "day") -> DataFrame:
     """Previous visit and gap for every visit of ``times`` (business_id, checkin_time).
 
-    Equal times follow each other with gap 0.  ``carry`` columns (constant per
-    business) are passed through.
+    Visits are windowed per ``(business, bucket)``, so one business's history
+    is spread over as many tasks as it has buckets.  The first visit of a bucket
+    takes as predecessor the last visit of the business's previous non-empty
+    bucket, from a table with one row per business and bucket.  ``bucket="hour"``
+    splits a business that is busy within single days more finely.  Equal times
+    follow each other with gap 0; ``carry`` columns (constant per business) are
+    passed through.
     """
-    bucketed = times.withColumn("day", F.to_date("checkin_time"))
-    in_day = Window.partitionBy("business_id", "day").orderBy("checkin_time")
-    local = bucketed.withColumn("previous_time", F.lag("checkin_time").over(in_day))
-    day_last = local.groupBy("business_id", "day").agg(F.max("checkin_time").alias("day_last"))
-    by_business = Window.partitionBy("business_id").orderBy("day")
-    carried = day_last.select("business_id", "day",
-                              F.lag("day_last").over(by_business).alias("carried_time"))
-    joined = local.join(carried, ["business_id", "day"], "inner")
+    parts = BUCKETS[bucket]
+    bucketed = times.select("*", *[f(F.col("checkin_time")).alias(n) for n, f in parts.items()])
+    keys = ["business_id", *parts]
+    in_bucket = Window.partitionBy(*keys).orderBy("checkin_time")
+    local = bucketed.withColumn("previous_time", F.lag("checkin_time").over(in_bucket))
+    bucket_last = local.groupBy(*keys).agg(F.max("checkin_time").alias("bucket_last"))
+    by_business = Window.partitionBy("business_id").orderBy(*keys[1:])
+    carried = bucket_last.select(*keys, F.lag("bucket_last").over(by_business).alias("carried_time"))
+    joined = local.join(carried, keys, "inner")
     previous = F.coalesce("previous_time", "carried_time")
     return joined.select(
         "business_id", *carry, "checkin_time",
@@ -107,9 +121,9 @@ def gaps_from_times(times: DataFrame, *carry: str) -> DataFrame:
     )
 
 
-def checkin_gaps(checkin: DataFrame) -> DataFrame:
+def checkin_gaps(checkin: DataFrame, bucket: str = "day") -> DataFrame:
     """Per visit: the previous visit of the same business and the gap in seconds."""
-    return gaps_from_times(visit_times(checkin))
+    return gaps_from_times(visit_times(checkin), bucket=bucket)
 
 
 def listing_neighbourhoods(business: DataFrame) -> DataFrame:

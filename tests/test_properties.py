@@ -114,3 +114,10 @@ def test_gap_quantiles_rank_within_one_percent(spark, folder):
             target = math.ceil(q * len(values))
             ranks = [i + 1 for i, v in enumerate(values) if v / 3600 == got]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(values)
+
+
+def test_gap_buckets_do_not_change_gaps(spark, folder):
+    checkin = tables.read_checkin(spark, folder)
+    by_day = checkins.checkin_gaps(checkin, bucket="day")
+    by_hour = checkins.checkin_gaps(checkin, bucket="hour")
+    assert by_day.exceptAll(by_hour).count() == 0 and by_hour.exceptAll(by_day).count() == 0

@@ -57,11 +57,12 @@ def test_gaps_match_brute_force(spark, chunks):
     rows = _pack(chunks)
     df = spark.createDataFrame(rows, schemas.CHECKIN)
     times, gaps = _brute(rows)
-    got = {}
-    for r in checkins.checkin_gaps(df).collect():
-        if r["gap_seconds"] is not None:
-            got.setdefault(r["business_id"], []).append(r["gap_seconds"])
-    assert {b: sorted(v) for b, v in got.items()} == {b: sorted(v) for b, v in gaps.items() if v}
+    for bucket in ("day", "hour"):
+        got = {}
+        for r in checkins.checkin_gaps(df, bucket=bucket).collect():
+            if r["gap_seconds"] is not None:
+                got.setdefault(r["business_id"], []).append(r["gap_seconds"])
+        assert {b: sorted(v) for b, v in got.items()} == {b: sorted(v) for b, v in gaps.items() if v}
     totals = {r["business_id"]: (r["checkins"], r["gap_seconds"]) for r in
               checkins.checkin_gap_totals(df).collect()}
     assert totals == {b: (len(ts), int((max(ts) - min(ts)).total_seconds())) for b, ts in times.items()}
