@@ -9,9 +9,11 @@ share of all rows.  Two techniques keep that hot business from landing in one ta
   hash aggregate, whose map-side partial aggregation combines the hot key on
   every task before the shuffle.
 * Per-visit gaps need order.  They are computed by a window over
-  ``(business_id, day)`` buckets, which splits a business's history over its
-  days; the first visit of each bucket takes its predecessor from a small
-  per-(business, day) table of last visits.
+  ``(business_id, bucket)`` (a day by default, or an hour), which splits a
+  business's history over its buckets; the first visit of each bucket takes its
+  predecessor from a small per-(business, bucket) table of last visits.
+* Per-neighbourhood gap quantiles merge per-business KLL sketches, so only one
+  sketch per business is joined to the listing.
 """
 
 from __future__ import annotations
