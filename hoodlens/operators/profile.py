@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hoodlens.functions.text import label, neighbourhood_keys
 from hoodlens.functions.joins import join_on_keys
+from hoodlens.operators.categories import clean_labels
 from hoodlens.operators.checkins import avg_checkin, listing_neighbourhoods, monthly_checkins
 from hoodlens.operators.matching import strict_pairs
 
@@ -83,3 +84,16 @@ def monthly_checkins_by_neighbourhood(business: DataFrame, checkin: DataFrame) -
     return (joined.groupBy(*NEIGHBOURHOOD, "month")
             .agg(F.sum("checkins").alias("checkins"),
                  F.count(F.lit(1)).alias("active_businesses")))
+
+
+def category_mix_by_neighbourhood(business: DataFrame) -> DataFrame:
+    """Businesses and mean stars per neighbourhood and cleaned category label.
+
+    The leaf level of a neighbourhood tree map: area, then category, sized by
+    businesses and coloured by rating.  Each business counts once per label
+    (labels trimmed, lower-cased, empty ones dropped, repeats merged).
+    """
+    listings = business.dropDuplicates(["business_id"]).select(
+        *neighbourhood_keys(), "stars", F.explode(clean_labels()).alias("category"))
+    return listings.groupBy(*NEIGHBOURHOOD, "category").agg(
+        F.count(F.lit(1)).alias("businesses"), F.avg("stars").alias("avg_stars"))

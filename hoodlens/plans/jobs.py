@@ -236,6 +236,11 @@ def grade_mix_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.grade_mix_by_neighbourhood(_b(spark, data_dir), _i(spark, data_dir))
 
 
+def category_mix_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses and mean stars per neighbourhood and category label (tree-map leaves)."""
+    return profile.category_mix_by_neighbourhood(_b(spark, data_dir))
+
+
 def monthly_checkins_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check-ins and active businesses per neighbourhood and month."""
     return profile.monthly_checkins_by_neighbourhood(_b(spark, data_dir), _c(spark, data_dir))
