@@ -28,10 +28,15 @@ NEIGHBOURHOOD = ["city", "state", "postal_code"]
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Whole wall-clock seconds from ``start`` to ``end`` (timestamp_ntz)."""
+    """Whole wall-clock seconds from ``start`` to ``end`` (timestamp_ntz).
+
+    Subtracting two zone-free timestamps gives a zone-free interval; unlike
+    ``timestamp_diff``, this does not shift across a daylight-saving change in
+    the session time zone.
+    """
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("SECOND", s, e)
+    return (e - s).cast("interval second").cast("long")
 
 
 def explode_checkins(checkin: DataFrame) -> DataFrame:

@@ -77,3 +77,18 @@ def test_parse_decimal(spark):
 def test_label_trims_white_space_and_lowers(spark):
     df = spark.createDataFrame([(" Bars",), ("BARS\t",), ("Cafés",), (" ",)], "t string")
     assert [r[0] for r in df.select(label(F.col("t"))).collect()] == ["bars", "bars", "cafés", ""]
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "America/Los_Angeles"])
+def test_seconds_between_is_wall_clock(spark, session_zone):
+    from hoodlens.operators.checkins import seconds_between
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", session_zone)
+    try:
+        df = spark.createDataFrame([("2016-03-12 23:07:13", "2016-03-13 02:29:23"),
+                                    ("2016-11-06 00:30:00", "2016-11-06 03:30:00")], "a string, b string")
+        ts = df.select(F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"))
+        got = [r[0] for r in ts.select(seconds_between("a", "b")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [12130, 10800]
