@@ -121,3 +121,18 @@ def test_gap_buckets_do_not_change_gaps(spark, folder):
     by_day = checkins.checkin_gaps(checkin, bucket="day")
     by_hour = checkins.checkin_gaps(checkin, bucket="hour")
     assert by_day.exceptAll(by_hour).count() == 0 and by_hour.exceptAll(by_day).count() == 0
+
+
+@pytest.mark.parametrize("report", ["checkin_gaps", "checkin_gap_totals", "checkins_by_hour",
+                                    "monthly_checkins", "avg_checkin_hours"])
+def test_time_reports_ignore_session_zone(spark, folder, report):
+    from hoodlens.plans import jobs
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = getattr(jobs, report)(spark, folder).collect()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        local = getattr(jobs, report)(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert sorted(map(tuple, utc), key=repr) == sorted(map(tuple, local), key=repr)
