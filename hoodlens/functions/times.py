@@ -41,7 +41,7 @@ def visit_summary_columns(date: str | Column = "date") -> list[Column]:
     """
     times = F.filter(F.transform(split_visits(date), parse_local_time), lambda x: x.isNotNull())
     return [
-        F.coalesce(F.size(times), F.lit(0)).cast("long").alias("times"),
+        F.coalesce(F.array_size(times), F.lit(0)).cast("long").alias("times"),
         F.array_min(times).alias("first_time"),
         F.array_max(times).alias("last_time"),
     ]

@@ -136,3 +136,20 @@ def test_time_reports_ignore_session_zone(spark, folder, report):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert sorted(map(tuple, utc), key=repr) == sorted(map(tuple, local), key=repr)
+
+
+@pytest.mark.parametrize("report", ["checkin_gap_totals", "orphan_checkins", "avg_checkin",
+                                    "business_agg_all_listings", "conform_inspection"])
+def test_reports_ignore_ansi_mode(spark, report):
+    from hoodlens.plans import jobs
+    folder = os.path.join(data_root(), "odd" if os.path.isdir(os.path.join(data_root(), "odd"))
+                          else "sf0.01")
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        strict = getattr(jobs, report)(spark, folder).collect()
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        lenient = getattr(jobs, report)(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert sorted(map(tuple, strict), key=repr) == sorted(map(tuple, lenient), key=repr)
