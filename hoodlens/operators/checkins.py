@@ -247,7 +247,9 @@ def approx_gap_quantiles_by_zip(business: DataFrame, checkin: DataFrame,
     business is sketched in parts on every task and the parts merged), so the
     listing join runs on one sketch per business instead of on visits, and the
     per-neighbourhood result merges those sketches.  With ``sketch_k=1000`` the
-    rank error is about 0.3 % of the neighbourhood's gap count.
+    rank error is about 0.3 % of the neighbourhood's gap count.  Sketch
+    compaction is randomised, so a rerun (or a retried task) may return another
+    value within that bound; the gap count is exact.
     """
     gaps = checkin_gaps(checkin).where(F.col("gap_seconds").isNotNull())
     sketches = gaps.groupBy("business_id").agg(
