@@ -251,13 +251,12 @@ def approx_gap_quantiles_by_zip(business: DataFrame, checkin: DataFrame,
     compaction is randomised, so a rerun (or a retried task) may return another
     value within that bound; the gap count is exact.
     """
-    gaps = checkin_gaps(checkin).where(F.col("gap_seconds").isNotNull())
-    sketches = gaps.groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("gaps"),
+    # Every visit has a row (the first one with a NULL gap), so each business with
+    # a visit gets a sketch, empty when it has a single visit.
+    sketches = checkin_gaps(checkin).groupBy("business_id").agg(
+        F.count("gap_seconds").alias("gaps"),
         F.kll_sketch_agg_bigint("gap_seconds", sketch_k).alias("sketch"))
-    listed = (listing_neighbourhoods(business)
-              .join(visited_businesses(checkin), "business_id")
-              .join(sketches, "business_id", "left"))
+    listed = listing_neighbourhoods(business).join(sketches, "business_id")
     merged = listed.groupBy(*NEIGHBOURHOOD).agg(
         F.coalesce(F.sum("gaps"), F.lit(0)).alias("gaps"),
         F.kll_merge_agg_bigint("sketch", sketch_k).alias("sketch"))
@@ -269,8 +268,3 @@ def approx_gap_quantiles_by_zip(business: DataFrame, checkin: DataFrame,
     return merged.select(*NEIGHBOURHOOD, F.col("gaps").cast("long").alias("gaps"),
                          quantile_hours(0.5).alias("median_gap_hours"),
                          quantile_hours(0.9).alias("p90_gap_hours"))
-
-
-def visited_businesses(checkin: DataFrame) -> DataFrame:
-    """Business ids with at least one valid visit time."""
-    return (checkin_business_summary(checkin).where(F.col("times") > 0).select("business_id"))
