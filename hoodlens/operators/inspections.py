@@ -21,13 +21,16 @@ from hoodlens.functions.times import parse_local_time
 
 COLUMNS = schemas.INSPECTION_COLUMNS
 
+# A snapshot day: a date, an ISO date string, or None for the latest day.
+Day = _dt.date | str | None
+
 
 def latest_day(inspection: DataFrame) -> _dt.date | None:
     """The greatest snapshot day (one scalar; answered from the ``ds`` column only)."""
     return inspection.agg(F.max("ds")).first()[0]
 
 
-def resolve_day(inspection: DataFrame, ds: _dt.date | str | None) -> _dt.date:
+def resolve_day(inspection: DataFrame, ds: Day) -> _dt.date:
     """``ds`` as a date, defaulting to the latest snapshot day.
 
     Resolving the day up front turns the snapshot filter into a literal, which
@@ -40,12 +43,12 @@ def resolve_day(inspection: DataFrame, ds: _dt.date | str | None) -> _dt.date:
     return ds
 
 
-def snapshot(inspection: DataFrame, ds: _dt.date | str | None = None) -> DataFrame:
+def snapshot(inspection: DataFrame, ds: Day = None) -> DataFrame:
     """All rows of one snapshot day."""
     return inspection.where(F.col("ds") == F.lit(resolve_day(inspection, ds)))
 
 
-def health_grade(inspection: DataFrame, ds: _dt.date | str | None = None) -> DataFrame:
+def health_grade(inspection: DataFrame, ds: Day = None) -> DataFrame:
     """One day's snapshot with the export's twenty columns, unchanged."""
     return snapshot(inspection, ds).select(*COLUMNS)
 
@@ -97,7 +100,7 @@ def _any_differs(cols: list[str], left: str, right: str) -> Column:
     return reduce(lambda a, b: a | b, diffs)
 
 
-def snapshot_diff(inspection: DataFrame, ds_old=None, ds_new=None) -> DataFrame:
+def snapshot_diff(inspection: DataFrame, ds_old: Day = None, ds_new: Day = None) -> DataFrame:
     """Permits added, removed or changed between two snapshot days.
 
     Defaults to the two latest days.  Both days are read in one filtered scan and
@@ -152,7 +155,7 @@ def zip5(c: str = "zip_code") -> Column:
     return F.nullif(F.substring(trim_spaces(c), 1, 5), F.lit(""))
 
 
-def grade_distribution_by_zip(inspection: DataFrame, ds=None) -> DataFrame:
+def grade_distribution_by_zip(inspection: DataFrame, ds: Day = None) -> DataFrame:
     """Distinct permits per five-digit ZIP and grade in one snapshot."""
     day = snapshot(inspection, ds)
     return (day.select(zip5().alias("zip5"), normalized_grade().alias("grade"), "permit_number")

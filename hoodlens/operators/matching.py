@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hoodlens.functions.text import trim_spaces
 from hoodlens.operators.categories import clean_labels
-from hoodlens.operators.inspections import demerits, normalized_grade, snapshot
+from hoodlens.operators.inspections import Day, demerits, normalized_grade, snapshot
 
 REVIEW_COLUMNS = ["city", "state", "name", "postal_code", "longitude", "latitude", "stars",
                   "review_count", "address", "current_grade", "current_demerits"]
@@ -61,12 +61,12 @@ def _permit_side(permits: DataFrame, strict: bool, *extra: str) -> DataFrame:
                           demerits().alias("current_demerits"))
 
 
-def graded(inspection: DataFrame, ds=None) -> DataFrame:
+def graded(inspection: DataFrame, ds: Day = None) -> DataFrame:
     """Permits of one snapshot day that have a grade."""
     return snapshot(inspection, ds).where(F.col("current_grade").isNotNull())
 
 
-def grade_review(business: DataFrame, inspection: DataFrame, ds=None, strict: bool = False,
+def grade_review(business: DataFrame, inspection: DataFrame, ds: Day = None, strict: bool = False,
                  keep_unmatched: bool = False) -> DataFrame:
     """Nevada business rows paired with graded permits of snapshot day ``ds``.
 
@@ -91,7 +91,7 @@ def grade_review_backfill(business: DataFrame, inspection: DataFrame) -> DataFra
     return left.join(right, key_names(False)).select("ds", *REVIEW_COLUMNS)
 
 
-def strict_pairs(business: DataFrame, inspection: DataFrame, ds=None,
+def strict_pairs(business: DataFrame, inspection: DataFrame, ds: Day = None,
                  graded_only: bool = True, state: str = "nv") -> DataFrame:
     """Strict pairs with the business id, permit number and parsed demerits."""
     left = nevada_rows(business, state).select(
@@ -102,7 +102,7 @@ def strict_pairs(business: DataFrame, inspection: DataFrame, ds=None,
     return left.join(right, key_names(True))
 
 
-def orphan_permits(business: DataFrame, inspection: DataFrame, ds=None) -> DataFrame:
+def orphan_permits(business: DataFrame, inspection: DataFrame, ds: Day = None) -> DataFrame:
     """Permits of day ``ds`` (any grade) that no Nevada business matches strictly."""
     permits = snapshot(inspection, ds).select(
         "permit_number", "restaurant_name", "address", "zip_code", *permit_keys(True))
@@ -112,7 +112,7 @@ def orphan_permits(business: DataFrame, inspection: DataFrame, ds=None) -> DataF
             .dropDuplicates(["permit_number"]))
 
 
-def unmatched_restaurants(business: DataFrame, inspection: DataFrame, ds=None) -> DataFrame:
+def unmatched_restaurants(business: DataFrame, inspection: DataFrame, ds: Day = None) -> DataFrame:
     """Nevada restaurants with no permit of day ``ds`` matching strictly."""
     is_restaurant = F.array_contains(clean_labels(), "restaurants")
     restaurants = (nevada_rows(business).where(is_restaurant)
@@ -123,7 +123,7 @@ def unmatched_restaurants(business: DataFrame, inspection: DataFrame, ds=None) -
             .dropDuplicates(["business_id"]))
 
 
-def demerits_by_category(business: DataFrame, inspection: DataFrame, ds=None) -> DataFrame:
+def demerits_by_category(business: DataFrame, inspection: DataFrame, ds: Day = None) -> DataFrame:
     """Matched businesses, matched permits and mean demerits per category label."""
     pairs = strict_pairs(business, inspection, ds).select(
         "business_id", "permit_number", "demerits", F.explode(clean_labels()).alias("category"))
@@ -136,7 +136,7 @@ def demerits_by_category(business: DataFrame, inspection: DataFrame, ds=None) ->
         "category", "matched_businesses", "matched_permits", "avg_demerits")
 
 
-def stars_demerits_correlation(business: DataFrame, inspection: DataFrame, ds=None) -> DataFrame:
+def stars_demerits_correlation(business: DataFrame, inspection: DataFrame, ds: Day = None) -> DataFrame:
     """Pearson correlation of stars and demerits per city over strict graded pairs."""
     pairs = strict_pairs(business, inspection, ds).select(
         F.lower("city").alias("city"), "stars", F.col("demerits").cast("double").alias("demerits"))
@@ -151,7 +151,7 @@ def stars_demerits_correlation(business: DataFrame, inspection: DataFrame, ds=No
     return agg.select("city", "pairs", F.when(ok, r).alias("correlation"))
 
 
-def chain_collisions(business: DataFrame, inspection: DataFrame, ds=None) -> DataFrame:
+def chain_collisions(business: DataFrame, inspection: DataFrame, ds: Day = None) -> DataFrame:
     """Nevada name-and-ZIP groups holding several businesses, with their graded permits."""
     groups = (nevada_rows(business).select("business_id", *business_keys(False))
               .where(F.col("k_name").isNotNull() & F.col("k_zip").isNotNull())
@@ -165,7 +165,7 @@ def chain_collisions(business: DataFrame, inspection: DataFrame, ds=None) -> Dat
                     "businesses", F.coalesce("permits", F.lit(0)).alias("permits")))
 
 
-def match_clusters(business: DataFrame, inspection: DataFrame, ds=None) -> DataFrame:
+def match_clusters(business: DataFrame, inspection: DataFrame, ds: Day = None) -> DataFrame:
     """Connected components of the business-permit graph of the name-and-ZIP match.
 
     Every business (its rows are copies) and every permit of a day has exactly one

@@ -10,6 +10,7 @@ from hoodlens.functions.text import label, neighbourhood_keys
 from hoodlens.functions.joins import join_on_keys
 from hoodlens.operators.categories import clean_labels
 from hoodlens.operators.checkins import avg_checkin, listing_neighbourhoods, monthly_checkins
+from hoodlens.operators.inspections import Day
 from hoodlens.operators.matching import strict_pairs
 
 NEIGHBOURHOOD = ["city", "state", "postal_code"]
@@ -20,7 +21,7 @@ SALON_SUFFIX = "salons"
 
 
 def neighborhood_profile(business: DataFrame, checkin: DataFrame, inspection: DataFrame,
-                         ds=None, state: str = "nv") -> DataFrame:
+                         ds: Day = None, state: str = "nv") -> DataFrame:
     """Counts of restaurants, bars and salons, mean stars, check-in hours and inspections.
 
     Each business counts once.  The check-in interval counts every business once
@@ -58,7 +59,7 @@ def neighborhood_profile(business: DataFrame, checkin: DataFrame, inspection: Da
                       "avg_demerits")
 
 
-def grade_mix_by_neighbourhood(business: DataFrame, inspection: DataFrame, ds=None,
+def grade_mix_by_neighbourhood(business: DataFrame, inspection: DataFrame, ds: Day = None,
                                state: str = "nv") -> DataFrame:
     """Strictly matched graded permits per neighbourhood and normalised grade.
 

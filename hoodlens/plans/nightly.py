@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoodlens.operators.categories import business_agg
 from hoodlens.operators.checkins import avg_checkin
-from hoodlens.operators.inspections import health_grade, resolve_day
+from hoodlens.operators.inspections import Day, health_grade, resolve_day
 from hoodlens.operators.matching import grade_review
 from hoodlens.sinks import TableStore, materialize
 
@@ -20,7 +20,7 @@ PUBLISHED_TABLES = ["business_agg", "avg_checkin", "health_grade", "grade_review
 
 
 def nightly_outputs(business: DataFrame, checkin: DataFrame, inspection: DataFrame,
-                    ds=None) -> dict[str, DataFrame]:
+                    ds: Day = None) -> dict[str, DataFrame]:
     """The four published outputs for snapshot day ``ds`` (default: latest)."""
     day = resolve_day(inspection, ds)
     return {
@@ -41,6 +41,6 @@ def publish(spark: SparkSession, outputs: dict[str, DataFrame], store: TableStor
 
 
 def publish_all(spark: SparkSession, business: DataFrame, checkin: DataFrame,
-                inspection: DataFrame, store: TableStore, ds=None) -> DataFrame:
+                inspection: DataFrame, store: TableStore, ds: Day = None) -> DataFrame:
     """Compute the four outputs for ``ds`` and overwrite the four published tables."""
     return publish(spark, nightly_outputs(business, checkin, inspection, ds), store)

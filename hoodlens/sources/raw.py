@@ -14,6 +14,8 @@ pushed filters and pruned columns.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def read_checkin_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CHECKIN).json(path)
 
 
-def read_inspection_csv(spark: SparkSession, path: str, ds=None) -> DataFrame:
+def read_inspection_csv(spark: SparkSession, path: str, ds: datetime.date | str | None = None) -> DataFrame:
     """The inspection export as its 20 text columns, bound by header name.
 
     With ``ds`` the rows are tagged with that snapshot day.  Columns missing from
