@@ -31,7 +31,10 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     reports = _reports()
     if args.list or not args.report:
-        print("\n".join(sorted(reports)))
+        width = max(map(len, reports))
+        for name in sorted(reports):
+            summary = (reports[name].__doc__ or "").strip().splitlines()[0]
+            print(f"{name:<{width}}  {summary}")
         return
     spark = build_session(args.master)
     result = reports[args.report](spark, args.data_dir)
