@@ -28,8 +28,8 @@ def neighborhood_profile(business: DataFrame, checkin: DataFrame, inspection: Da
     and is in hours; inspection results come from strict pairs with graded
     permits of day ``ds``, each permit counted once per neighbourhood.
     """
-    listings = (business.where(F.lower("state") == F.lit(state))
-                .dropDuplicates(["business_id"])
+    in_state = business.where(F.lower("state") == F.lit(state))
+    listings = (in_state.dropDuplicates(["business_id"])
                 .select("business_id", *neighbourhood_keys(), "stars",
                         F.transform(F.split("categories", ","), label).alias("labels")))
 
@@ -42,7 +42,9 @@ def neighborhood_profile(business: DataFrame, checkin: DataFrame, inspection: Da
         F.count_if(has(lambda x: x == BAR_LABEL)).alias("bar_count"),
         F.count_if(has(lambda x: x.endswith(SALON_SUFFIX))).alias("salon_count"),
         F.avg("stars").alias("avg_stars"))
-    hours = (avg_checkin(business, checkin, seconds_per_unit=3600, weight_by_categories=False)
+    # Only this state's neighbourhoods are profiled, so only its listings join the
+    # per-business check-in summaries.
+    hours = (avg_checkin(in_state, checkin, seconds_per_unit=3600, weight_by_categories=False)
              .withColumnRenamed("avg_hour", "avg_checkin_hours"))
     pairs = strict_pairs(business, inspection, ds, state=state)
     permits = (pairs.select(F.lower("city").alias("city"), F.lower("state").alias("state"),
