@@ -24,8 +24,11 @@ REVIEW_COLUMNS = ["city", "state", "name", "postal_code", "longitude", "latitude
                   "review_count", "address", "current_grade", "current_demerits"]
 
 
-def nevada_rows(business: DataFrame, state: str = "nv") -> DataFrame:
-    """Business rows whose lower-cased state equals ``state`` exactly (no trimming)."""
+def nevada_rows(business: DataFrame, state: str | None = "nv") -> DataFrame:
+    """Business rows whose lower-cased state equals ``state`` exactly (no trimming);
+    every row when ``state`` is None."""
+    if state is None:
+        return business
     return business.where(F.lower("state") == F.lit(state))
 
 
@@ -92,7 +95,7 @@ def grade_review_backfill(business: DataFrame, inspection: DataFrame) -> DataFra
 
 
 def strict_pairs(business: DataFrame, inspection: DataFrame, ds: Day = None,
-                 graded_only: bool = True, state: str = "nv") -> DataFrame:
+                 graded_only: bool = True, state: str | None = "nv") -> DataFrame:
     """Strict pairs with the business id, permit number and parsed demerits."""
     left = nevada_rows(business, state).select(
         *business_keys(True), "business_id", "city", "stars", "categories", "state", "postal_code")

@@ -11,7 +11,7 @@ from hoodlens.functions.joins import join_on_keys
 from hoodlens.operators.categories import clean_labels
 from hoodlens.operators.checkins import avg_checkin, listing_neighbourhoods, monthly_checkins
 from hoodlens.operators.inspections import Day
-from hoodlens.operators.matching import strict_pairs
+from hoodlens.operators.matching import nevada_rows, strict_pairs
 
 NEIGHBOURHOOD = ["city", "state", "postal_code"]
 # Category labels that make a business a restaurant or a bar, and the suffix of salon labels.
@@ -21,14 +21,14 @@ SALON_SUFFIX = "salons"
 
 
 def neighborhood_profile(business: DataFrame, checkin: DataFrame, inspection: DataFrame,
-                         ds: Day = None, state: str = "nv") -> DataFrame:
+                         ds: Day = None, state: str | None = "nv") -> DataFrame:
     """Counts of restaurants, bars and salons, mean stars, check-in hours and inspections.
 
     Each business counts once.  The check-in interval counts every business once
     and is in hours; inspection results come from strict pairs with graded
     permits of day ``ds``, each permit counted once per neighbourhood.
     """
-    in_state = business.where(F.lower("state") == F.lit(state))
+    in_state = nevada_rows(business, state)
     listings = (in_state.dropDuplicates(["business_id"])
                 .select("business_id", *neighbourhood_keys(), "stars",
                         F.transform(F.split("categories", ","), label).alias("labels")))

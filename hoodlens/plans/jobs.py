@@ -231,6 +231,12 @@ def neighborhood_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                         _i(spark, data_dir))
 
 
+def neighborhood_profile_all_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbourhood profile for every state at once."""
+    return profile.neighborhood_profile(_b(spark, data_dir), _c(spark, data_dir),
+                                        _i(spark, data_dir), state=None)
+
+
 def grade_mix_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strictly matched graded permits per neighbourhood and grade."""
     return profile.grade_mix_by_neighbourhood(_b(spark, data_dir), _i(spark, data_dir))
