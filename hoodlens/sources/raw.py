@@ -2,7 +2,7 @@
 
 * Listings and check-ins arrive as JSON Lines.  They are read with the declared
   schema, never an inferred one; a line that does not parse becomes a row of
-  NULLs under Spark's permissive mode, as with the original delivery.
+  NULLs under Spark's permissive mode, so one bad line does not stop a load.
 * The inspection export is a ``;``-separated CSV with a header row.  Its columns
   are bound by header name and kept as text (an explicit CSV schema would bind
   by position), with empty fields as NULL.  Quoted fields may hold line breaks,
