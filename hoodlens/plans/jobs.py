@@ -27,16 +27,16 @@ EMBEDDED_JDBC_URL = "jdbc:derby:memory:hoodlens;create=true"
 EMBEDDED_JDBC_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
 
-def _b(spark, d):
-    return tables.read_business(spark, d)
+def _business(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_business(spark, data_dir)
 
 
-def _c(spark, d):
-    return tables.read_checkin(spark, d)
+def _checkin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_checkin(spark, data_dir)
 
 
-def _i(spark, d):
-    return tables.read_inspection(spark, d)
+def _inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_inspection(spark, data_dir)
 
 
 def _publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -47,65 +47,66 @@ def _publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 def explode_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per visit token of every check-in chunk, with its parsed time."""
-    return checkins.explode_checkins(_c(spark, data_dir))
+    return checkins.explode_checkins(_checkin(spark, data_dir))
 
 
 def checkin_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per visit, the previous visit of the same business and the gap in seconds."""
-    return checkins.checkin_gaps(_c(spark, data_dir))
+    return checkins.checkin_gaps(_checkin(spark, data_dir))
 
 
 def checkin_gap_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per business: visits, first and last visit, and mean hours between visits."""
-    return checkins.checkin_gap_totals(_c(spark, data_dir))
+    return checkins.checkin_gap_totals(_checkin(spark, data_dir))
 
 
 def bad_checkin_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected visit tokens, written to the ``checkin_token_quarantine`` table."""
     return _publish(spark, "checkin_token_quarantine",
-                    checkins.bad_checkin_tokens(_c(spark, data_dir)))
+                    checkins.bad_checkin_tokens(_checkin(spark, data_dir)))
 
 
 def orphan_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlisted check-in ids, written to the ``orphan_checkin_quarantine`` table."""
     return _publish(spark, "orphan_checkin_quarantine",
-                    checkins.orphan_checkins(_b(spark, data_dir), _c(spark, data_dir)))
+                    checkins.orphan_checkins(_business(spark, data_dir), _checkin(spark, data_dir)))
 
 
 def checkins_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each neighbourhood is busy: check-ins by ISO day of week and hour."""
-    return checkins.checkins_by_hour(_b(spark, data_dir), _c(spark, data_dir))
+    return checkins.checkins_by_hour(_business(spark, data_dir), _checkin(spark, data_dir))
 
 
 def monthly_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check-ins per business and calendar month."""
-    return checkins.monthly_checkins(_c(spark, data_dir))
+    return checkins.monthly_checkins(_checkin(spark, data_dir))
 
 
 def checkin_activity_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active businesses, check-ins and covered time range per neighbourhood."""
-    return checkins.checkin_activity_by_zip(_b(spark, data_dir), _c(spark, data_dir))
+    return checkins.checkin_activity_by_zip(_business(spark, data_dir), _checkin(spark, data_dir))
 
 
 def frequent_checkin_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses drawing at least one percent of all check-ins."""
-    return checkins.frequent_checkin_businesses(_c(spark, data_dir))
+    return checkins.frequent_checkin_businesses(_checkin(spark, data_dir))
 
 
 def approx_gap_quantiles_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile gap hours per neighbourhood."""
-    return checkins.approx_gap_quantiles_by_zip(_b(spark, data_dir), _c(spark, data_dir))
+    return checkins.approx_gap_quantiles_by_zip(
+        _business(spark, data_dir), _checkin(spark, data_dir))
 
 
 def avg_checkin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published ``avg_checkin`` (category-weighted, divided by 150)."""
     return _publish(spark, "avg_checkin",
-                    checkins.avg_checkin(_b(spark, data_dir), _c(spark, data_dir)))
+                    checkins.avg_checkin(_business(spark, data_dir), _checkin(spark, data_dir)))
 
 
 def avg_checkin_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean hours between check-ins per neighbourhood, each business counted once."""
-    return checkins.avg_checkin(_b(spark, data_dir), _c(spark, data_dir),
+    return checkins.avg_checkin(_business(spark, data_dir), _checkin(spark, data_dir),
                                 seconds_per_unit=3600, weight_by_categories=False)
 
 
@@ -113,47 +114,47 @@ def avg_checkin_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def health_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published ``health_grade``: the latest snapshot unchanged."""
-    return _publish(spark, "health_grade", inspections.health_grade(_i(spark, data_dir)))
+    return _publish(spark, "health_grade", inspections.health_grade(_inspection(spark, data_dir)))
 
 
 def latest_permit_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each permit's row from the latest snapshot it appears in, with first and last day."""
-    return inspections.latest_permit_state(_i(spark, data_dir))
+    return inspections.latest_permit_state(_inspection(spark, data_dir))
 
 
 def grade_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a permit's grade between consecutive days it appears in."""
-    return inspections.grade_changes(_i(spark, data_dir))
+    return inspections.grade_changes(_inspection(spark, data_dir))
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Permits added, removed or changed between the two latest snapshots."""
-    return inspections.snapshot_diff(_i(spark, data_dir))
+    return inspections.snapshot_diff(_inspection(spark, data_dir))
 
 
 def permit_grade_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity intervals of each permit's unchanged inspection result."""
-    return inspections.permit_grade_history(_i(spark, data_dir))
+    return inspections.permit_grade_history(_inspection(spark, data_dir))
 
 
 def grade_distribution_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Permits per five-digit ZIP and grade in the latest snapshot."""
-    return inspections.grade_distribution_by_zip(_i(spark, data_dir))
+    return inspections.grade_distribution_by_zip(_inspection(spark, data_dir))
 
 
 def grade_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Permits per grade on every snapshot day, a grade trend."""
-    return inspections.grade_counts_by_day(_i(spark, data_dir))
+    return inspections.grade_counts_by_day(_inspection(spark, data_dir))
 
 
 def conform_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspection rows with declared column types and defaults."""
-    return inspections.conform_inspection(_i(spark, data_dir))
+    return inspections.conform_inspection(_inspection(spark, data_dir))
 
 
 def audit_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the declared inspection constraints per day and rule."""
-    return inspections.audit_inspection(_i(spark, data_dir))
+    return inspections.audit_inspection(_inspection(spark, data_dir))
 
 
 # Matching -----------------------------------------------------------------
@@ -161,17 +162,19 @@ def audit_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published ``grade_review`` for the latest snapshot."""
     return _publish(spark, "grade_review",
-                    matching.grade_review(_b(spark, data_dir), _i(spark, data_dir)))
+                    matching.grade_review(_business(spark, data_dir), _inspection(spark, data_dir)))
 
 
 def grade_review_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business-to-grade pairs matched on name, five-digit ZIP and street address."""
-    return matching.grade_review(_b(spark, data_dir), _i(spark, data_dir), strict=True)
+    return matching.grade_review(
+        _business(spark, data_dir), _inspection(spark, data_dir), strict=True)
 
 
 def grade_review_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business-to-grade pairs, keeping Nevada businesses without a permit."""
-    return matching.grade_review(_b(spark, data_dir), _i(spark, data_dir), keep_unmatched=True)
+    return matching.grade_review(
+        _business(spark, data_dir), _inspection(spark, data_dir), keep_unmatched=True)
 
 
 def _source_store(spark: SparkSession, job: str, data_dir: str) -> ParquetTables:
@@ -185,138 +188,142 @@ def grade_review_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _source_store(spark, "backfill", data_dir)
     return store.overwrite_partitions(
         "grade_review_backfill",
-        matching.grade_review_backfill(_b(spark, data_dir), _i(spark, data_dir)), "ds"
+        matching.grade_review_backfill(_business(spark, data_dir), _inspection(spark, data_dir)),
+        "ds"
     ).select("ds", *matching.REVIEW_COLUMNS)
 
 
 def orphan_permits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Permits of the latest snapshot that no Nevada business matches strictly."""
-    return matching.orphan_permits(_b(spark, data_dir), _i(spark, data_dir))
+    return matching.orphan_permits(_business(spark, data_dir), _inspection(spark, data_dir))
 
 
 def unmatched_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nevada restaurants without a strictly matching permit."""
-    return matching.unmatched_restaurants(_b(spark, data_dir), _i(spark, data_dir))
+    return matching.unmatched_restaurants(_business(spark, data_dir), _inspection(spark, data_dir))
 
 
 def demerits_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched businesses and permits and mean demerits per category label."""
-    return matching.demerits_by_category(_b(spark, data_dir), _i(spark, data_dir))
+    return matching.demerits_by_category(_business(spark, data_dir), _inspection(spark, data_dir))
 
 
 def stars_demerits_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, the correlation of star ratings with inspection demerits."""
-    return matching.stars_demerits_correlation(_b(spark, data_dir), _i(spark, data_dir))
+    return matching.stars_demerits_correlation(
+        _business(spark, data_dir), _inspection(spark, data_dir))
 
 
 def chain_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nevada name-and-ZIP groups with several businesses, and their graded permits."""
-    return matching.chain_collisions(_b(spark, data_dir), _i(spark, data_dir))
+    return matching.chain_collisions(_business(spark, data_dir), _inspection(spark, data_dir))
 
 
 def match_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses and permits grouped into clusters of the name-and-ZIP match."""
-    return matching.match_clusters(_b(spark, data_dir), _i(spark, data_dir))
+    return matching.match_clusters(_business(spark, data_dir), _inspection(spark, data_dir))
 
 
 def rating_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches, mean stars and mean demerits per inspection grade."""
     return matching.rating_by_grade(
-        matching.grade_review(_b(spark, data_dir), _i(spark, data_dir)))
+        matching.grade_review(_business(spark, data_dir), _inspection(spark, data_dir)))
 
 
 def neighborhood_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile row per Nevada neighbourhood for comparing areas."""
-    return profile.neighborhood_profile(_b(spark, data_dir), _c(spark, data_dir),
-                                        _i(spark, data_dir))
+    return profile.neighborhood_profile(_business(spark, data_dir), _checkin(spark, data_dir),
+                                        _inspection(spark, data_dir))
 
 
 def neighborhood_profile_all_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhood profile for every state at once."""
-    return profile.neighborhood_profile(_b(spark, data_dir), _c(spark, data_dir),
-                                        _i(spark, data_dir), state=None)
+    return profile.neighborhood_profile(_business(spark, data_dir), _checkin(spark, data_dir),
+                                        _inspection(spark, data_dir), state=None)
 
 
 def grade_mix_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strictly matched graded permits per neighbourhood and grade."""
-    return profile.grade_mix_by_neighbourhood(_b(spark, data_dir), _i(spark, data_dir))
+    return profile.grade_mix_by_neighbourhood(
+        _business(spark, data_dir), _inspection(spark, data_dir))
 
 
 def category_mix_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses and mean stars per neighbourhood and category label (tree-map leaves)."""
-    return profile.category_mix_by_neighbourhood(_b(spark, data_dir))
+    return profile.category_mix_by_neighbourhood(_business(spark, data_dir))
 
 
 def monthly_checkins_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check-ins and active businesses per neighbourhood and month."""
-    return profile.monthly_checkins_by_neighbourhood(_b(spark, data_dir), _c(spark, data_dir))
+    return profile.monthly_checkins_by_neighbourhood(
+        _business(spark, data_dir), _checkin(spark, data_dir))
 
 
 # Listings -----------------------------------------------------------------
 
 def business_agg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published ``business_agg`` per location and category token."""
-    return _publish(spark, "business_agg", categories.business_agg(_b(spark, data_dir)))
+    return _publish(spark, "business_agg", categories.business_agg(_business(spark, data_dir)))
 
 
 def business_agg_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-location category aggregate over trimmed, merged labels."""
-    return categories.business_agg(_b(spark, data_dir), clean_categories=True)
+    return categories.business_agg(_business(spark, data_dir), clean_categories=True)
 
 
 def business_agg_all_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-location category aggregate keeping businesses without categories."""
-    return categories.business_agg(_b(spark, data_dir), keep_uncategorized=True)
+    return categories.business_agg(_business(spark, data_dir), keep_uncategorized=True)
 
 
 def business_agg_by_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category aggregate per ZIP instead of per location."""
-    return categories.business_agg(_b(spark, data_dir), grain="postal_code")
+    return categories.business_agg(_business(spark, data_dir), grain="postal_code")
 
 
 def business_agg_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category aggregate per city."""
-    return categories.business_agg(_b(spark, data_dir), grain="city")
+    return categories.business_agg(_business(spark, data_dir), grain="city")
 
 
 def explode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per business row and category token."""
-    return categories.explode_categories(_b(spark, data_dir))
+    return categories.explode_categories(_business(spark, data_dir))
 
 
 def distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business once."""
-    return categories.distinct_listings(_b(spark, data_dir))
+    return categories.distinct_listings(_business(spark, data_dir))
 
 
 def category_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category labels written in several ways, with their businesses."""
-    return categories.category_label_variants(_b(spark, data_dir))
+    return categories.category_label_variants(_business(spark, data_dir))
 
 
 def top_categories_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most common category labels in each city."""
-    return categories.top_categories_by_city(_b(spark, data_dir))
+    return categories.top_categories_by_city(_business(spark, data_dir))
 
 
 def approx_distinct_businesses_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct businesses per category label."""
-    return categories.approx_distinct_businesses_by_category(_b(spark, data_dir))
+    return categories.approx_distinct_businesses_by_category(_business(spark, data_dir))
 
 
 def top_rated_by_postal_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best-rated businesses in each postal code."""
-    return listings.top_rated_by_postal_code(_b(spark, data_dir))
+    return listings.top_rated_by_postal_code(_business(spark, data_dir))
 
 
 def weighted_stars_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review-weighted mean stars per neighbourhood."""
-    return listings.weighted_stars_by_zip(_b(spark, data_dir))
+    return listings.weighted_stars_by_zip(_business(spark, data_dir))
 
 
 def business_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing rows breaking each format rule, as a quality gate."""
-    return listings.business_validation(_b(spark, data_dir))
+    return listings.business_validation(_business(spark, data_dir))
 
 
 def land_business_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +337,7 @@ def land_business_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """New and changed businesses in the landed feed relative to the listing."""
     accepted, _ = feed.land_business_feed(tables.read_business_feed(spark, data_dir))
-    return listings.feed_changes(accepted, _b(spark, data_dir))
+    return listings.feed_changes(accepted, _business(spark, data_dir))
 
 
 # Archives, snapshots and publishing ---------------------------------------
@@ -352,15 +359,15 @@ def store_inspection_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly entry point for the latest snapshot day."""
-    return nightly.publish_all(spark, _b(spark, data_dir), _c(spark, data_dir),
-                               _i(spark, data_dir), default_store(spark))
+    return nightly.publish_all(spark, _business(spark, data_dir), _checkin(spark, data_dir),
+                               _inspection(spark, data_dir), default_store(spark))
 
 
 def publish_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four nightly outputs as Parquet folders under ``<publish dir>/files``."""
     store = ParquetTables(posixpath.join(publish_root(spark), "files"))
-    return nightly.publish_all(spark, _b(spark, data_dir), _c(spark, data_dir),
-                               _i(spark, data_dir), store)
+    return nightly.publish_all(spark, _business(spark, data_dir), _checkin(spark, data_dir),
+                               _inspection(spark, data_dir), store)
 
 
 def jdbc_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,7 +379,7 @@ def jdbc_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     store = default_store(spark)
     if not isinstance(store, JdbcTables):
         store = JdbcTables(EMBEDDED_JDBC_URL, {"driver": EMBEDDED_JDBC_DRIVER})
-    result = categories.business_agg(_b(spark, data_dir))
+    result = categories.business_agg(_business(spark, data_dir))
     return store.overwrite("business_agg", result).select(
         *[F.col(c) for c in schemas.BUSINESS_AGG.fieldNames()])
 
@@ -408,8 +415,9 @@ def avg_checkin_hours_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir, checkpoint = _stream_folders(spark, "avg_checkin_hours_stream", source)
     store = ParquetTables(out_dir)
     stream = common.read_parquet_stream(spark, source, schemas.CHECKIN)
-    common.run_available(checkin_hours.start_checkin_hours(stream, _b(spark, data_dir), store,
-                                                           "avg_checkin_hours"), checkpoint)
+    writer = checkin_hours.start_checkin_hours(stream, _business(spark, data_dir), store,
+                                               "avg_checkin_hours")
+    common.run_available(writer, checkpoint)
     return store.read(spark, "avg_checkin_hours").select(
         "city", "state", "postal_code", "avg_hour")
 
@@ -423,7 +431,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     generation = common.output_generation(spark, published)
     state_tables = posixpath.join(state_tables, generation)
     checkpoint = posixpath.join(checkpoint, generation)
-    job = refresh.NightlyRefresh(_b(spark, data_dir), ParquetTables(state_tables),
+    job = refresh.NightlyRefresh(_business(spark, data_dir), ParquetTables(state_tables),
                                  ParquetTables(published))
     stream = common.read_parquet_stream(spark, source, schemas.INSPECTION_ARCHIVE)
     common.run_available(refresh.refresh_writer(stream, job), checkpoint)
