@@ -167,3 +167,20 @@ def test_archive_files_read_like_the_archive_table(spark, tmp_path):
     from_files = archives.read_inspection_archives(files).collect()
     from_table = archives.read_inspection_archives(tables.read_inspection_archive(spark, folder)).collect()
     assert sorted(map(tuple, from_files), key=repr) == sorted(map(tuple, from_table), key=repr)
+
+
+def test_store_inspection_snapshots_is_idempotent(spark, tmp_path):
+    from hoodlens.plans import jobs
+    folder = os.path.join(data_root(), "sf0.001")
+    spark.conf.set("spark.hoodlens.publish.dir", str(tmp_path / "published"))
+    try:
+        first = sorted(map(tuple, jobs.store_inspection_snapshots(spark, folder).collect()), key=repr)
+        second = sorted(map(tuple, jobs.store_inspection_snapshots(spark, folder).collect()), key=repr)
+    finally:
+        spark.conf.unset("spark.hoodlens.publish.dir")
+    assert first == second
+    expected = []
+    for r in tables.read_inspection_archive(spark, folder).collect():
+        if not r["archive_name"].endswith("_resent.zip"):
+            expected += [rec + (r["ds"],) for rec in _python_records(r["content"])]
+    assert first == sorted(expected, key=repr)
