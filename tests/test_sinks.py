@@ -49,3 +49,28 @@ def test_publish_all_through_configured_jdbc(spark):
     finally:
         spark.conf.unset("spark.hoodlens.publish.jdbc.url")
         spark.conf.unset("spark.hoodlens.publish.jdbc.driver")
+
+
+def test_published_files_keep_declared_types(spark, tmp_path):
+    import os
+
+    from hoodlens import schemas
+    from hoodlens.plans import jobs
+    from tests.conftest import data_root
+
+    spark.conf.set("spark.hoodlens.publish.dir", str(tmp_path))
+    try:
+        counts = {r["table_name"]: r["rows"] for r in
+                  jobs.publish_files(spark, os.path.join(data_root(), "sf0.001")).collect()}
+    finally:
+        spark.conf.unset("spark.hoodlens.publish.dir")
+    declared = {
+        "business_agg": schemas.BUSINESS_AGG,
+        "avg_checkin": schemas.AVG_CHECKIN,
+        "health_grade": schemas.INSPECTION_RAW,
+        "grade_review": schemas.GRADE_REVIEW,
+    }
+    for name, schema in declared.items():
+        written = spark.read.parquet(str(tmp_path / "files" / name))
+        assert [(f.name, f.dataType) for f in written.schema] == [(f.name, f.dataType) for f in schema]
+        assert written.count() == counts[name]
