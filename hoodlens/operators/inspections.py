@@ -216,3 +216,8 @@ def audit_inspection(inspection: DataFrame) -> DataFrame:
                           F.lit("permit_number").alias("column_name"),
                           F.col("v_key").cast("long").alias("violations")))
     return wide.select("ds", F.explode(F.array(*cells)).alias("cell")).select("ds", "cell.*")
+
+
+def health_grade_conformed(inspection: DataFrame, ds: Day = None) -> DataFrame:
+    """One day's snapshot with the declared column types and defaults, without ``ds``."""
+    return conform_inspection(snapshot(inspection, ds)).drop("ds")

@@ -199,3 +199,18 @@ def rating_by_grade(review: DataFrame) -> DataFrame:
     return review.groupBy("current_grade").agg(
         F.count(F.lit(1)).alias("matches"), F.avg("stars").alias("avg_stars"),
         F.avg("current_demerits").alias("avg_demerits"))
+
+
+def permit_match_history(business: DataFrame, inspection: DataFrame) -> DataFrame:
+    """Per permit and snapshot day, the Nevada businesses the name-and-ZIP match pairs it with.
+
+    Tracks chain collisions over time: a permit paired with several businesses
+    hands its grade to all of them.  Permits without a match count 0.
+    """
+    permits = (inspection.select("permit_number", "ds", *permit_keys(False))
+               .dropDuplicates(["permit_number", "ds"]))
+    listed = (nevada_rows(business).select("business_id", *business_keys(False))
+              .dropDuplicates(["business_id"]))
+    joined = permits.join(listed, key_names(False), "left")
+    return (joined.groupBy("permit_number", "ds")
+            .agg(F.count_distinct("business_id").alias("businesses")))

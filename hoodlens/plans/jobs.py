@@ -236,6 +236,16 @@ def neighborhood_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                         _inspection(spark, data_dir))
 
 
+def health_grade_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest snapshot with declared column types and defaults."""
+    return inspections.health_grade_conformed(_inspection(spark, data_dir))
+
+
+def permit_match_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per permit and day, how many Nevada businesses the name-and-ZIP match pairs it with."""
+    return matching.permit_match_history(_business(spark, data_dir), _inspection(spark, data_dir))
+
+
 def neighborhood_profile_all_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhood profile for every state at once."""
     return profile.neighborhood_profile(_business(spark, data_dir), _checkin(spark, data_dir),
