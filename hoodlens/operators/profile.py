@@ -10,8 +10,10 @@ from hoodlens.functions.text import label, neighbourhood_keys
 from hoodlens.functions.joins import join_on_keys
 from hoodlens.operators.categories import clean_labels
 from hoodlens.operators.checkins import avg_checkin, listing_neighbourhoods, monthly_checkins
-from hoodlens.operators.inspections import Day
-from hoodlens.operators.matching import nevada_rows, strict_pairs
+from hoodlens.operators.inspections import Day, normalized_grade
+from hoodlens.operators.matching import (
+    business_keys, key_names, nevada_rows, permit_keys, strict_pairs,
+)
 
 NEIGHBOURHOOD = ["city", "state", "postal_code"]
 # Category labels that make a business a restaurant or a bar, and the suffix of salon labels.
@@ -100,3 +102,20 @@ def category_mix_by_neighbourhood(business: DataFrame) -> DataFrame:
         *neighbourhood_keys(), "stars", F.explode(clean_labels()).alias("category"))
     return listings.groupBy(*NEIGHBOURHOOD, "category").agg(
         F.count(F.lit(1)).alias("businesses"), F.avg("stars").alias("avg_stars"))
+
+
+def grade_trend_by_neighbourhood(business: DataFrame, inspection: DataFrame,
+                                 state: str = "nv") -> DataFrame:
+    """Strictly matched graded permits per neighbourhood, snapshot day and grade.
+
+    Shows whether an area's inspections improve over time.  One join of the
+    listing against the graded permits of every day; the listing side does not
+    depend on the day.
+    """
+    left = nevada_rows(business, state).select(
+        *business_keys(True), *neighbourhood_keys())
+    right = (inspection.where(F.col("current_grade").isNotNull())
+             .select(*permit_keys(True), "ds", "permit_number", normalized_grade().alias("grade")))
+    pairs = left.join(right, key_names(True))
+    return (pairs.groupBy(*NEIGHBOURHOOD, "ds", "grade")
+            .agg(F.count_distinct("permit_number").alias("permits")))

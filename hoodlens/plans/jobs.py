@@ -246,6 +246,12 @@ def permit_match_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.permit_match_history(_business(spark, data_dir), _inspection(spark, data_dir))
 
 
+def grade_trend_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strictly matched graded permits per neighbourhood, day and grade, a grade trend."""
+    return profile.grade_trend_by_neighbourhood(
+        _business(spark, data_dir), _inspection(spark, data_dir))
+
+
 def neighborhood_profile_all_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhood profile for every state at once."""
     return profile.neighborhood_profile(_business(spark, data_dir), _checkin(spark, data_dir),
