@@ -54,8 +54,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     cores idle during per-row work, so it is redistributed round-robin; that
     shuffle only ever happens for inputs smaller than one split per core.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target)
 
