@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from hoodlens.functions.text import label, neighbourhood_keys
 from hoodlens.functions.joins import join_on_keys
 from hoodlens.operators.categories import clean_labels
-from hoodlens.operators.checkins import avg_checkin, listing_neighbourhoods, monthly_checkins
+from hoodlens.operators.checkins import (
+    avg_checkin, checkin_business_summary, listing_neighbourhoods, monthly_checkins,
+)
 from hoodlens.operators.inspections import Day, normalized_grade
 from hoodlens.operators.matching import (
     business_keys, key_names, nevada_rows, permit_keys, strict_pairs,
@@ -119,3 +121,24 @@ def grade_trend_by_neighbourhood(business: DataFrame, inspection: DataFrame,
     pairs = left.join(right, key_names(True))
     return (pairs.groupBy(*NEIGHBOURHOOD, "ds", "grade")
             .agg(F.count_distinct("permit_number").alias("permits")))
+
+
+def checkin_share_by_category(business: DataFrame, checkin: DataFrame) -> DataFrame:
+    """Each label's share of its neighbourhood's check-ins.
+
+    ``checkins`` counts the valid visits of businesses carrying the label and
+    ``share`` divides it by all visits of the neighbourhood's businesses; a
+    business with several labels counts toward each, so shares may sum above 1.
+    Visits are summarised per business before any join.
+    """
+    visits = (checkin_business_summary(checkin).where(F.col("times") > 0)
+              .select("business_id", "times"))
+    listings = (business.dropDuplicates(["business_id"])
+                .select("business_id", *neighbourhood_keys(), clean_labels().alias("labels"))
+                .join(visits, "business_id"))
+    totals = listings.groupBy(*NEIGHBOURHOOD).agg(F.sum("times").alias("area_checkins"))
+    per_label = (listings.select(*NEIGHBOURHOOD, "times", F.explode("labels").alias("category"))
+                 .groupBy(*NEIGHBOURHOOD, "category").agg(F.sum("times").alias("checkins")))
+    joined = join_on_keys(per_label, totals, NEIGHBOURHOOD)
+    return joined.select(*NEIGHBOURHOOD, "category", "checkins",
+                         (F.col("checkins") / F.col("area_checkins")).alias("share"))

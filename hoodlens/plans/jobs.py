@@ -252,6 +252,11 @@ def grade_trend_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFram
         _business(spark, data_dir), _inspection(spark, data_dir))
 
 
+def checkin_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category label's share of its neighbourhood's check-ins."""
+    return profile.checkin_share_by_category(_business(spark, data_dir), _checkin(spark, data_dir))
+
+
 def neighborhood_profile_all_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhood profile for every state at once."""
     return profile.neighborhood_profile(_business(spark, data_dir), _checkin(spark, data_dir),
