@@ -45,7 +45,7 @@ KINDS = {
 _CLAUSE = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
 _ORDER = {kind: at for at, kind in enumerate(KINDS)}
 _EDGES = "\"'`.,;:!?()[]{}<>|*#$%&-_/\\…«»„“”¡¿"
-STEM = 5
+STEMS = (4, 5)
 
 
 class Symbols(dict):
@@ -64,7 +64,8 @@ class Symbols(dict):
         word = token.strip(_EDGES).lower()
         symbol = self.closed.get(word)
         if symbol is None:
-            learned = word in self.lexicon or (len(word) > STEM and word[:STEM] + "*" in self.lexicon)
+            learned = word in self.lexicon or any(
+                len(word) > n and word[:n] + "*" in self.lexicon for n in STEMS)
             symbol = "I" if learned else "."
         self[token] = symbol = symbol + ";" if token[-1] in ".!?;:" else symbol
         return symbol
@@ -108,12 +109,12 @@ def _learn_lexicon(sample: DataFrame) -> frozenset[str]:
     words' smallest hash share one vote.
     """
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    stems = F.transform(F.filter("words", lambda w: F.length(w) > STEM),
-                        lambda w: F.concat(F.substring(w, 1, STEM), F.lit("*")))
+    stems = [F.transform(F.filter("words", lambda w, n=n: F.length(w) > n),
+                         lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("*"))) for n in STEMS]
     voters = (sample.select("toxic", words.alias("words"))
               .withColumn("family", F.array_min(F.transform("words", lambda w: F.xxhash64(w)))))
     votes = (voters.join(voters.groupBy("family").agg((1 / F.count("*")).alias("vote")), "family")
-             .select("toxic", "vote", F.array_distinct(F.concat("words", stems)).alias("terms")).checkpoint())
+             .select("toxic", "vote", F.array_distinct(F.concat("words", *stems)).alias("terms")).checkpoint())
     base, voices = votes.agg(F.sum(F.col("vote") * F.col("toxic")) / F.sum("vote"), F.sum("vote")).first()
     if not base or base >= 1:
         return frozenset()
