@@ -1,9 +1,9 @@
 """Command line: run one report over a folder of landed tables.
 
-    python -m hoodlens REPORT DATA_DIR [--output FOLDER] [--show N] [--master URL]
+    python -m hoodlens REPORT DATA_DIR [--output FOLDER] [--show N] [--master URL] [--ds DAY]
 
 With ``--output`` the result is written as Parquet; otherwise the first rows
-are shown.  ``python -m hoodlens --list`` names the reports.
+are shown.  ``--ds`` names the snapshot day for reports that take one.  ``python -m hoodlens --list`` names the reports.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
+    parser.add_argument("--ds", help="snapshot day, as yyyy-MM-dd")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     reports = _reports()
@@ -37,7 +38,8 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name:<{width}}  {summary}")
         return
     spark = build_session(args.master)
-    result = reports[args.report](spark, args.data_dir)
+    options = {"ds": args.ds} if args.ds else {}
+    result = reports[args.report](spark, args.data_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

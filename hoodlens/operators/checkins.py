@@ -112,11 +112,13 @@ def gaps_from_times(times: DataFrame, *carry: str, bucket: str = "day") -> DataF
     passed through.
     """
     parts = BUCKETS[bucket]
-    bucketed = times.select("*", *[f(F.col("checkin_time")).alias(n) for n, f in parts.items()])
     keys = ["business_id", *parts]
+    # Both the windows and the bucket table below build on this one shuffle.
+    bucketed = (times.select("*", *[f(F.col("checkin_time")).alias(n) for n, f in parts.items()])
+                .where(F.col("business_id").isNotNull() & F.col("day").isNotNull()).repartition(*keys))
     in_bucket = Window.partitionBy(*keys).orderBy("checkin_time")
     local = bucketed.withColumn("previous_time", F.lag("checkin_time").over(in_bucket))
-    bucket_last = local.groupBy(*keys).agg(F.max("checkin_time").alias("bucket_last"))
+    bucket_last = bucketed.groupBy(*keys).agg(F.max("checkin_time").alias("bucket_last"))
     by_business = Window.partitionBy("business_id").orderBy(*keys[1:])
     carried = bucket_last.select(*keys, F.lag("bucket_last").over(by_business).alias("carried_time"))
     joined = local.join(carried, keys, "inner")

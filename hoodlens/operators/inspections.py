@@ -103,15 +103,14 @@ def _any_differs(cols: list[str], left: str, right: str) -> Column:
 def snapshot_diff(inspection: DataFrame, ds_old: Day = None, ds_new: Day = None) -> DataFrame:
     """Permits added, removed or changed between two snapshot days.
 
-    Defaults to the two latest days.  Both days are read in one filtered scan and
+    ``ds_new`` defaults to the latest day and ``ds_old`` to the day before ``ds_new``.  Both
+    days are read in one filtered scan and
     compared with a full outer join on the permit number.
     """
-    if ds_old is None or ds_new is None:
-        last_two = [r[0] for r in inspection.select("ds").distinct()
-                    .orderBy(F.desc("ds")).limit(2).collect()]
-        ds_new = ds_new or last_two[0]
-        ds_old = ds_old or last_two[-1]
-    ds_old, ds_new = resolve_day(inspection, ds_old), resolve_day(inspection, ds_new)
+    ds_new = resolve_day(inspection, ds_new)
+    if ds_old is None:
+        ds_old = inspection.where(F.col("ds") < F.lit(ds_new).cast("date")).agg(F.max("ds")).first()[0] or ds_new
+    ds_old = resolve_day(inspection, ds_old)
     old = snapshot(inspection, ds_old).select(*COLUMNS).dropDuplicates(["permit_number"]).alias("o")
     new = snapshot(inspection, ds_new).select(*COLUMNS).dropDuplicates(["permit_number"]).alias("n")
     joined = old.join(new, F.col("o.permit_number") == F.col("n.permit_number"), "full_outer")
@@ -128,14 +127,13 @@ def permit_grade_history(inspection: DataFrame) -> DataFrame:
 
     Snapshot days are numbered densely; a run continues while the permit appears
     on the next numbered day with the same grade, demerits and inspection date.
-    The day numbering is a table with one row per snapshot day.
+    A day's number is its place in the array of all snapshot days.
     """
     attrs = ["current_grade", "current_demerits", "date_current"]
     rows = _permit_days(inspection, *attrs)
-    day_index = (inspection.select("ds").distinct()
-                 .withColumn("day_no", F.row_number().over(Window.orderBy("ds"))))
+    all_days = inspection.agg(F.array_sort(F.collect_set("ds"))).scalar()
     last_day = inspection.agg(F.max("ds")).scalar()
-    indexed = rows.join(day_index, "ds")
+    indexed = rows.withColumn("day_no", F.array_position(all_days, F.col("ds")))
     w = Window.partitionBy("permit_number").orderBy("day_no")
     same = reduce(lambda a, b: a & b,
                   [F.lag(c).over(w).eqNullSafe(F.col(c)) for c in attrs])

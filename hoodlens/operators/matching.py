@@ -209,8 +209,8 @@ def permit_match_history(business: DataFrame, inspection: DataFrame) -> DataFram
     """
     permits = (inspection.select("permit_number", "ds", *permit_keys(False))
                .dropDuplicates(["permit_number", "ds"]))
+    # One row per key, so a name shared by many branches does not multiply permits.
     listed = (nevada_rows(business).select("business_id", *business_keys(False))
-              .dropDuplicates(["business_id"]))
-    joined = permits.join(listed, key_names(False), "left")
-    return (joined.groupBy("permit_number", "ds")
-            .agg(F.count_distinct("business_id").alias("businesses")))
+              .dropDuplicates(["business_id"]).groupBy(*key_names(False)).agg(F.count("*").alias("businesses")))
+    return (permits.join(listed, key_names(False), "left")
+            .select("permit_number", "ds", F.coalesce("businesses", F.lit(0)).cast("long").alias("businesses")))

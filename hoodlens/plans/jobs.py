@@ -186,10 +186,10 @@ def _source_store(spark: SparkSession, job: str, data_dir: str) -> ParquetTables
 def grade_review_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs for every day, written partitioned by day (a rerun replaces only its days)."""
     store = _source_store(spark, "backfill", data_dir)
+    inspection = _inspection(spark, data_dir)
     return store.overwrite_partitions(
-        "grade_review_backfill",
-        matching.grade_review_backfill(_business(spark, data_dir), _inspection(spark, data_dir)),
-        "ds"
+        "grade_review_backfill", matching.grade_review_backfill(_business(spark, data_dir), inspection),
+        "ds", days=[r.ds for r in inspection.select("ds").distinct().collect()]
     ).select("ds", *matching.REVIEW_COLUMNS)
 
 
@@ -378,17 +378,18 @@ def store_inspection_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*schemas.INSPECTION_COLUMNS, "ds")
 
 
-def publish_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nightly entry point for the latest snapshot day."""
+def publish_all(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
+    """The nightly entry point for a snapshot day, by default the latest."""
     return nightly.publish_all(spark, _business(spark, data_dir), _checkin(spark, data_dir),
-                               _inspection(spark, data_dir), default_store(spark))
+                               _inspection(spark, data_dir), default_store(spark), ds)
 
 
-def publish_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four nightly outputs as Parquet folders under ``<publish dir>/files``."""
-    store = ParquetTables(posixpath.join(publish_root(spark), "files"))
+def publish_files(spark: SparkSession, data_dir: str, ds: inspections.Day = None,
+                  folder: str | None = None) -> DataFrame:
+    """The four nightly outputs as Parquet folders, by default under ``<publish dir>/files``."""
+    store = ParquetTables(folder or posixpath.join(publish_root(spark), "files"))
     return nightly.publish_all(spark, _business(spark, data_dir), _checkin(spark, data_dir),
-                               _inspection(spark, data_dir), store)
+                               _inspection(spark, data_dir), store, ds)
 
 
 def jdbc_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:

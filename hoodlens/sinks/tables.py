@@ -10,6 +10,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from hoodlens.session import JDBC_URL_CONF, checkpoint_root, publish_root
 
@@ -37,14 +38,30 @@ class ParquetTables(TableStore):
         df.write.mode("overwrite").parquet(self.path(name))
         return self.read(df.sparkSession, name)
 
-    def overwrite_partitions(self, name: str, df: DataFrame, *partition_cols: str) -> DataFrame:
-        """Replace only the partitions present in ``df``; other partitions stay."""
+    def overwrite_partitions(self, name: str, df: DataFrame, *partition_cols: str,
+                             days: list | None = None) -> DataFrame:
+        """Replace the partitions present in ``df``; other partitions stay.
+
+        ``days`` lists the days that ``df`` was computed for, when the one partition
+        column is a day: those that now have no rows become empty.
+        """
+        spark = df.sparkSession
+        if days is not None:
+            df = materialize(df)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_cols).parquet(self.path(name)))
-        return self.read(df.sparkSession, name)
-
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(self.path(name))
+        if days is not None:
+            (column,) = partition_cols
+            filled = {r[0] for r in df.select(column).distinct().collect()}
+            nothing = df.drop(column).limit(0)
+            for day in set(days) - filled:
+                nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={day}")
+        return self.read(spark, name, df.schema)
+
+    def read(self, spark: SparkSession, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The table; with ``schema`` also one that has no rows yet."""
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.parquet(self.path(name))
 
 
 class JdbcTables(TableStore):

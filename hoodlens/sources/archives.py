@@ -29,20 +29,31 @@ from hoodlens.schemas import INSPECTION_COLUMNS
 MEMBER = "restaurant_establishments.csv"
 DELIMITER = ";"
 BATCH_ROWS = 8192
+# Stands for a carriage return inside a record while the csv module reads it.  A lone
+# surrogate cannot occur in decoded UTF-8.
+CARRIAGE_RETURN = "\udc0d"
 
 RECORD_SCHEMA = T.StructType(
     [T.StructField("archive_name", T.StringType()), T.StructField("ds", T.DateType())]
     + [T.StructField(c, T.StringType()) for c in INSPECTION_COLUMNS])
 
 
+def _lines(text):
+    """Lines that end at LF; a carriage return ends nothing unless an LF follows."""
+    for line in text:
+        end = "\r\n" if line.endswith("\r\n") else "\n" if line.endswith("\n") else ""
+        yield line[:len(line) - len(end)].replace("\r", CARRIAGE_RETURN) + end
+
+
 def _records(content: bytes, member: str):
     """Yield each data record of ``member`` as a list aligned to INSPECTION_COLUMNS."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         if member not in archive.namelist():
             return
         with archive.open(member) as raw:
-            text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
-            reader = csv.reader(text, delimiter=DELIMITER, quotechar='"', doublequote=True)
+            csv.field_size_limit(2**31 - 1)
+            text = io.TextIOWrapper(raw, encoding="utf-8-sig", newline="\n")
+            reader = csv.reader(_lines(text), delimiter=DELIMITER, quotechar='"', doublequote=True)
             header = next(reader, None)
             if header is None:
                 return
@@ -51,8 +62,8 @@ def _records(content: bytes, member: str):
             for record in reader:
                 if not record:
                     continue
-                yield [(record[i] or None) if i is not None and i < len(record) else None
-                       for i in index]
+                yield [(record[i].replace(CARRIAGE_RETURN, "\r") or None)
+                       if i is not None and i < len(record) else None for i in index]
 
 
 def _arrow_schema() -> pa.Schema:
@@ -92,7 +103,9 @@ def read_inspection_archives(archives: DataFrame, member: str = MEMBER) -> DataF
     """
     # Ship this module's code with the task, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return archives.select("archive_name", "ds", "content").mapInArrow(
+    # Archives that share a Parquet row group would otherwise be read by one task.
+    spread = archives.select("archive_name", "ds", "content").repartition("archive_name")
+    return spread.mapInArrow(
         functools.partial(_explode_archives, member=member), RECORD_SCHEMA)
 
 

@@ -44,14 +44,22 @@ def _double(v: Column, name: str) -> Column:
 
 def _whole_number(v: Column, name: str) -> Column:
     value = _field(v, name)
-    as_double = F.try_variant_get(value, "$", "double")
-    whole = _kind(value).rlike(NUMBER_KIND) & (as_double == F.floor(as_double))
+    # A double would round a small fraction away, so decimals are tested as such.
+    exact = F.try_variant_get(value, "$", "decimal(38,20)")
+    rounded = F.try_variant_get(value, "$", "double")
+    whole = _kind(value).rlike(NUMBER_KIND) & F.coalesce(
+        exact % F.lit(1).cast("decimal(1,0)") == 0, rounded == F.floor(rounded))
     return F.when(whole, F.try_variant_get(value, "$", "bigint"))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Every feed line with its parsed fields and an ``accepted`` flag."""
-    parsed = feed.select("line_no", "line", F.try_parse_json("line").alias("v"))
+    # The JSON parser ignores what follows a complete value.  As the first element of an
+    # array that ends with the line's hash, a line with anything after its value fails.
+    mark = F.xxhash64("line")
+    pair = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(","), mark.cast("string"), F.lit("]")))
+    alone = F.try_variant_get(pair, "$[1]", "bigint") == mark
+    parsed = feed.select("line_no", "line", F.when(alone, F.try_variant_get(pair, "$[0]", "variant")).alias("v"))
     v = F.col("v")
     is_object = F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False))
     business_id = _string(v, "business_id")

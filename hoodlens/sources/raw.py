@@ -36,10 +36,11 @@ def read_inspection_csv(spark: SparkSession, path: str, ds: datetime.date | str
     """The inspection export as its 20 text columns, bound by header name.
 
     With ``ds`` the rows are tagged with that snapshot day.  Columns missing from
-    the header are NULL; extra columns are dropped.
+    the header are NULL; extra columns are dropped.  Files of one folder must have
+    the same header: one that differs fails the job rather than being misread.
     """
     raw = (spark.read.option("header", "true").option("sep", ";").option("quote", '"')
-           .option("escape", '"').option("multiLine", "true").option("inferSchema", "false")
+           .option("escape", '"').option("multiLine", "true").option("inferSchema", "false").option("enforceSchema", "false")
            .csv(path))
     present = set(raw.columns)
     cols = [F.col(f"`{c}`") if c in present else F.lit(None).cast("string").alias(c)

@@ -22,6 +22,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hoodlens import schemas
 from hoodlens.operators.matching import grade_review
@@ -30,6 +31,11 @@ from hoodlens.sources.archives import read_inspection_archives
 from hoodlens.streaming.common import path_exists
 
 
+#: Records of all days; a table without records has no files to take a schema from.
+SNAPSHOTS = T.StructType([T.StructField(c, T.StringType()) for c in schemas.INSPECTION_COLUMNS]
+                         + [T.StructField("ds", T.DateType()), T.StructField("archive_name", T.StringType())])
+
+
 class NightlyRefresh:
     """Applies archive micro-batches to a snapshot table and republishes the newest day.
 
@@ -84,7 +90,7 @@ class NightlyRefresh:
             done = marker.where(F.col("batch_id") < batch_id).agg(F.max("ds")).first()[0]
             if done is not None and newest < done:
                 return
-        day = (self.state.read(spark, "snapshots").where(F.col("ds") == F.lit(newest))
+        day = (self.state.read(spark, "snapshots", SNAPSHOTS).where(F.col("ds") == F.lit(newest))
                .select(*schemas.INSPECTION_COLUMNS, "ds"))
         self.published.overwrite("health_grade", day.select(*schemas.INSPECTION_COLUMNS))
         self.published.overwrite("grade_review", grade_review(self.business, day, newest))

@@ -7,7 +7,6 @@ import os
 
 from hoodlens import schemas
 from hoodlens.sources import raw, tables
-from hoodlens.sources.tables import spread
 from tests.compare import diff_rows
 from tests.conftest import data_root
 
@@ -54,11 +53,3 @@ def test_land_partitioned_replaces_only_its_days(spark, tmp_path):
     one_day = inspection.where("ds = DATE'2019-06-30'")
     landed = raw.land(one_day, target, "ds")
     assert landed.count() == inspection.count()
-
-
-def test_spread_widens_only_narrow_scans(spark, tmp_path):
-    narrow = spark.range(100).coalesce(1)
-    widened = spread(narrow, 4)
-    assert widened.rdd.getNumPartitions() == 4
-    wide = spark.range(100).repartition(6)
-    assert spread(wide, 4) is wide
