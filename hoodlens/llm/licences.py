@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoodlens.session import checkpoint_root
@@ -49,11 +49,15 @@ FAMILIES = ["unknown", *NOTICES]
 HASHED_TERMS = 1 << 12
 
 
-def _terms(paragraph: str | Column) -> Column:
-    """Lower-case words and word pairs."""
-    words = F.regexp_extract_all(F.lower(paragraph), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-    pairs = F.transform(words, lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1)))
-    return F.concat(words, pairs)
+def _with_terms(rows: DataFrame) -> DataFrame:
+    """Replaces ``text`` by ``terms``, its lower-case words and word pairs.
+
+    The words are a column of their own, so that they are extracted only once.
+    """
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat_ws(" ", a, b))
+    return (rows.withColumn("words", words).withColumn("terms", F.concat("words", pairs))
+            .drop("text", "words"))
 
 
 def paragraphs(documents: DataFrame) -> DataFrame:
@@ -77,9 +81,9 @@ class LicenceClassifier:
                                        lambda p, i: F.struct(p.alias("p"), i.alias("i"))))
         return (scored.withColumn("best", best)
                 .withColumn("probability", F.col("best")["p"])
-                .withColumn("family", F.when(F.col("probability") >= self.least_probability,
-                                             F.get(F.array(*map(F.lit, NOTICES)), F.col("best")["i"]))
-                            .otherwise("unknown"))
+                .withColumn("family", F.coalesce(
+                    F.when(F.col("probability") >= self.least_probability,
+                           F.get(F.array(*map(F.lit, NOTICES)), F.col("best")["i"])), F.lit("unknown")))
                 .select(*rows.columns, "family", "probability"))
 
 
@@ -98,9 +102,9 @@ def fit(documents: DataFrame, sample_rows: int = 4000, false_alarms: float = 0.0
     plain = (paragraphs(documents.join(F.broadcast(first.select("doc_id").distinct()), "doc_id"))
              .where(~F.col("text").rlike("(?i)licen[sc]|copyright|redistribut|permission|creative commons"))
              .withColumn("draw", F.xxhash64("doc_id", "paragraph")).orderBy("draw").limit(sample_rows)
-             .select(F.lit(0.0).alias("label"), _terms("text").alias("terms"),
-                     (F.col("draw") % 2 == 0).alias("train")).coalesce(1).checkpoint())
-    examples = (known.select("label", _terms("text").alias("terms")).withColumn("weight", F.lit(20.0))
+             .select("text", (F.col("draw") % 2 == 0).alias("train")))
+    plain = _with_terms(plain).withColumn("label", F.lit(0.0)).coalesce(1).checkpoint()
+    examples = (_with_terms(known).withColumn("weight", F.lit(20.0))
                 .union(plain.where("train").select("label", "terms", F.lit(1.0))).coalesce(1).checkpoint())
     hashed = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
     model = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.002, maxIter=15,
@@ -122,10 +126,11 @@ def licence_notices(documents: DataFrame, classifier: LicenceClassifier, least_m
     """
     spark = documents.sparkSession
     notices = spark.createDataFrame([(f, n) for f, texts in NOTICES.items() for n in texts],
-                                    "family string, notice string") \
-        .select("family", _terms("notice").alias("notice")).groupBy("family").agg(F.collect_list("notice").alias("notices"))
-    found = (classifier.predict(paragraphs(documents).select("doc_id", "paragraph", _terms("text").alias("terms")))
-             .where("family <> 'unknown'").join(F.broadcast(notices), "family"))
+                                    "family string, text string")
+    notices = _with_terms(notices).groupBy("family").agg(F.collect_list("terms").alias("notices"))
+    found = (classifier.predict(_with_terms(paragraphs(documents)))
+             # The join leaves out the unknown; a filter would be evaluated with the model once more.
+             .join(F.broadcast(notices), "family"))
     match = F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect("terms", n))
                                     / F.size(F.array_union("terms", n))))
     return (found.select("doc_id", F.col("paragraph").cast("long"), "family", "probability", match.alias("match"))
