@@ -47,8 +47,8 @@ def _whole_number(v: Column, name: str) -> Column:
     # A double would round a small fraction away, so decimals are tested as such.
     exact = F.try_variant_get(value, "$", "decimal(38,20)")
     rounded = F.try_variant_get(value, "$", "double")
-    whole = _kind(value).rlike(NUMBER_KIND) & F.coalesce(
-        exact % F.lit(1).cast("decimal(1,0)") == 0, rounded == F.floor(rounded))
+    whole = (_kind(value).rlike(NUMBER_KIND) & (rounded == F.floor(rounded))
+             & F.coalesce(exact % F.lit(1).cast("decimal(1,0)") == 0, F.lit(True)))
     return F.when(whole, F.try_variant_get(value, "$", "bigint"))
 
 
