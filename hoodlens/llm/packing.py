@@ -119,8 +119,9 @@ def pack(documents: DataFrame, tokenizer: str, tokens: int = 2048, segments: int
         end = END_ID.to_bytes(4, "little")
         packer = Packer(tokens, segments, loss_tokens or tokens, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            for doc_id, text, free in zip(*batch.columns):
-                packer.add(doc_id.as_py(), encode(text.as_py()) + end, free.as_py())
+            keys, texts, free = batch.columns
+            for doc_id, ids, loss_free in zip(keys.to_pylist(), encode(texts), free.to_pylist()):
+                packer.add(doc_id, ids + end, loss_free)
                 if len(packer.pieces) >= WAITING:
                     packer.fill(WAITING // 2)
                 if len(packer.placed) >= WAITING:

@@ -136,9 +136,9 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str) -> None:
         part, number, held = TaskContext.get().partitionId(), 0, 0
         keys, ids = [], []
         for batch in batches:
-            for key, text in zip(*batch.columns):
-                keys.append(key.as_py())
-                ids.append(encode(text.as_py()) + end)
+            for key, found in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
+                keys.append(key)
+                ids.append(found + end)
                 held += len(ids[-1]) // 4
                 if held >= SHARD_TOKENS:
                     yield pa.RecordBatch.from_pylist([_shard(part, number, keys, ids, id_bytes)], schema)

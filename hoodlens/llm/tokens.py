@@ -9,10 +9,17 @@ most of the work.
 from __future__ import annotations
 
 import os
+from array import array
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 END_ID = 1
+#: Bytes of text that are split into pieces at a time (a longer text is split alone).
+SLICE_BYTES = 1 << 24
 
 
 class PieceEncoder:
@@ -27,8 +34,8 @@ class PieceEncoder:
     def __init__(self, path: str, limit: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.limit = limit
-        self.recent: dict[str, bytes | None] = {}
-        self.older: dict[str, bytes | None] = {}
+        self.recent: dict[str, bytes | bool] = {}
+        self.older: dict[str, bytes | bool] = {}
 
     def _whole(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -40,35 +47,54 @@ class PieceEncoder:
         for piece in pieces:
             if piece in self.older:
                 self.recent[piece] = self.older[piece]
-            elif piece[-1:].isspace() or not piece:
-                self.recent[piece] = None  # what follows it may join its white space
+            elif not piece:
+                self.recent[piece] = b""
+            elif piece[-1].isspace():
+                self.recent[piece] = False  # what follows it may join its white space
             else:
                 new.append(piece)
-        for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.recent[piece] = _packed(found.ids)
 
-    def encode(self, text: str | None) -> bytes:
-        """Ids of one text, as bytes."""
-        if not text:
-            return b""
-        if "<|" in text:  # special tokens are found in the whole text, before any split
-            return self._whole(text)
-        first, *rest = text.split(" ")
-        pieces = [first, *map(" ".__add__, rest)] if first else [" " + p for p in rest]
-        try:
-            return b"".join(map(self.recent.__getitem__, pieces))
-        except KeyError:
-            self._learn(set(pieces).difference(self.recent))
-        except TypeError:
-            return self._whole(text)
-        try:
-            return b"".join(map(self.recent.__getitem__, pieces))
-        except (KeyError, TypeError):
-            return self._whole(text)
+    def _find(self, pieces: list[str]) -> list[bytes | bool]:
+        found = list(map(self.recent.get, pieces))
+        if None in found:
+            self._learn({p for p, f in zip(pieces, found) if f is None})
+            found = [self.older[p] if f is None else f for p, f in zip(pieces, map(self.recent.get, pieces))]
+        return found
+
+    def _slice(self, texts: pa.Array) -> Iterator[bytes]:
+        lists = pc.split_pattern(texts, " ")
+        begins = np.concatenate(([0], lists.value_lengths().to_numpy().cumsum()))
+        words = lists.flatten().dictionary_encode()
+        names, codes = words.dictionary.to_pylist(), words.indices.to_numpy().copy()
+        # A text's first word has no space before it, so each text gets an entry of its own.
+        firsts = begins[:-1]
+        pieces = [" " + n for n in names] + [names[c] for c in codes[firsts]]
+        codes[firsts] = np.arange(len(names), len(pieces))
+        found = self._find(pieces)
+        # Special tokens are found in the whole text, before any split.
+        whole = pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False)
+        whole = whole | np.logical_or.reduceat(np.array([f is False for f in found])[codes], firsts)
+        ids = pa.array([f or b"" for f in found], pa.large_binary()).take(pa.array(codes))
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[begins].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        for row, odd in enumerate(whole.tolist()):
+            yield self._whole(texts[row].as_py()) if odd else bytes(data[ends[row]:ends[row + 1]])
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each text, as bytes; none for a null text."""
+        texts = texts.fill_null("")
+        sizes = np.concatenate(([0], pc.binary_length(texts).to_numpy().cumsum()))
+        at = 0
+        while at < len(texts):
+            end = max(at + 1, int(np.searchsorted(sizes, sizes[at] + SLICE_BYTES, "right")) - 1)
+            yield from self._slice(texts[at:end])
+            at = end
 
 
 def _packed(ids: list[int]) -> bytes:
-    return b"".join([i.to_bytes(4, "little") for i in ids])
+    return array("I", ids).tobytes()
 
 
 _encoders: dict[str, PieceEncoder] = {}

@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -95,13 +96,17 @@ def test_vectors_equal_all_pairs(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_piece_encoder_equals_whole_texts(name):
+def test_piece_encoder_equals_whole_texts(name, monkeypatch):
     path = jobs.tokenizer_file(name)
     encoder, whole = tokens.PieceEncoder(path, limit=50), Tokenizer.from_file(path)
     rng = random.Random(5)
-    alphabet = [" ", " ", "\n", "\t", "a", "It's", "don't", "é", "é", "　", "\x1c", "12", "!?", "<|endoftext|>", "Ω"]
-    for text in [t for t in ODD_TEXTS if t] + ["".join(rng.choices(alphabet, k=12)) for _ in range(1500)]:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+    alphabet = [" ", " ", "\n", "\t", "a", "It's", "don't", "é", "é", "　", "\x1c", "12", "!?", "\0", "b\nc", "<|endoftext|>", "Ω"]
+    texts = ODD_TEXTS + ["".join(rng.choices(alphabet, k=12)) for _ in range(3000)]
+    monkeypatch.setattr(tokens, "SLICE_BYTES", 400)
+    found = list(encoder.encode(pa.array(texts)))
+    assert len(found) == len(texts) and not list(encoder.encode(pa.array([], pa.string())))
+    for text, ids in zip(texts, found):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids, text
 
 
 def _ids(name: str) -> dict[int, list[int]]:
