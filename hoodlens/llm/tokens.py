@@ -19,72 +19,68 @@ from tokenizers import Tokenizer
 
 END_ID = 1
 #: Bytes of text that are split into pieces at a time (a longer text is split alone).
-SLICE_BYTES = 1 << 24
+SLICE_BYTES = 1 << 23
 
 
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, equal to encoding them whole.
 
     A piece is a word with the single space before it.  Where that split could matter (a
-    space that follows other white space) the text is encoded whole.  ``limit`` bounds
-    each of two generations of remembered pieces: when the newer one is full it becomes
-    the older one, and pieces in use move back to the newer.
+    space that follows other white space) the text is encoded whole.  Up to ``limit``
+    pieces are remembered; beyond it, only those of the latest texts.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.limit = limit
-        self.recent: dict[str, bytes | bool] = {}
-        self.older: dict[str, bytes | bool] = {}
-
-    def _whole(self, text: str) -> bytes:
-        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.recent) + len(pieces) > self.limit:
-            self.older, self.recent = self.recent, {}
-        new = []
-        for piece in pieces:
-            if piece in self.older:
-                self.recent[piece] = self.older[piece]
-            elif not piece:
-                self.recent[piece] = b""
-            elif piece[-1].isspace():
-                self.recent[piece] = False  # what follows it may join its white space
-            else:
-                new.append(piece)
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.recent[piece] = _packed(found.ids)
-
-    def _find(self, pieces: list[str]) -> list[bytes | bool]:
-        found = list(map(self.recent.get, pieces))
-        if None in found:
-            self._learn({p for p, f in zip(pieces, found) if f is None})
-            found = [self.older[p] if f is None else f for p, f in zip(pieces, map(self.recent.get, pieces))]
+        self.words = pa.array([], pa.large_string())
+        self.ids = pa.array([], pa.large_binary())
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes()
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _piece_ids(self, words: pa.Array) -> pa.Array:
+        """Ids of distinct words after a space; null where the next space may join theirs."""
+        at = pc.index_in(words, value_set=self.words)
+        unknown = at.is_null()
+        new = words.filter(unknown)
+        names = new.to_pylist()
+        open_end = np.array([not n or n[-1].isspace() for n in names], bool)
+        learned = pa.array(self._encoded([" " + n for n in names]), pa.large_binary(), mask=open_end)
+        known = pa.concat_arrays([self.ids, learned])
+        at = at.fill_null(0).to_numpy().copy()
+        at[unknown.to_numpy(zero_copy_only=False)] = np.arange(len(self.ids), len(known))
+        found = known.take(pa.array(at))
+        if len(known) > self.limit:
+            self.words, self.ids = words, found
+        else:
+            self.words, self.ids = pa.concat_arrays([self.words, new]), known
         return found
 
     def _slice(self, texts: pa.Array) -> Iterator[bytes]:
         lists = pc.split_pattern(texts, " ")
         begins = np.concatenate(([0], lists.value_lengths().to_numpy().cumsum()))
         words = lists.flatten().dictionary_encode()
-        names, codes = words.dictionary.to_pylist(), words.indices.to_numpy().copy()
+        codes = words.indices.to_numpy().copy()
         # A text's first word has no space before it, so each text gets an entry of its own.
-        firsts = begins[:-1]
-        pieces = [" " + n for n in names] + [names[c] for c in codes[firsts]]
-        codes[firsts] = np.arange(len(names), len(pieces))
-        found = self._find(pieces)
+        first_words = words.dictionary.take(pa.array(codes[begins[:-1]])).to_pylist()
+        first_ids = pa.array(self._encoded(first_words), pa.large_binary(),
+                             mask=np.array([w[-1:].isspace() for w in first_words], bool))
+        codes[begins[:-1]] = np.arange(len(words.dictionary), len(words.dictionary) + len(texts))
+        found = pa.concat_arrays([self._piece_ids(words.dictionary), first_ids])
         # Special tokens are found in the whole text, before any split.
         whole = pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False)
-        whole = whole | np.logical_or.reduceat(np.array([f is False for f in found])[codes], firsts)
-        ids = pa.array([f or b"" for f in found], pa.large_binary()).take(pa.array(codes))
+        whole = whole | np.logical_or.reduceat(found.is_null().to_numpy(zero_copy_only=False)[codes], begins[:-1])
+        ids = found.take(pa.array(codes))
         ends = np.frombuffer(ids.buffers()[1], np.int64)[begins].tolist()
         data = memoryview(ids.buffers()[2] or b"")
         for row, odd in enumerate(whole.tolist()):
-            yield self._whole(texts[row].as_py()) if odd else bytes(data[ends[row]:ends[row + 1]])
+            yield self._encoded([texts[row].as_py()])[0] if odd else bytes(data[ends[row]:ends[row + 1]])
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Ids of each text, as bytes; none for a null text."""
-        texts = texts.fill_null("")
+        texts = texts.cast(pa.large_string()).fill_null("")
         sizes = np.concatenate(([0], pc.binary_length(texts).to_numpy().cumsum()))
         at = 0
         while at < len(texts):
@@ -93,10 +89,6 @@ class PieceEncoder:
             at = end
 
 
-def _packed(ids: list[int]) -> bytes:
-    return array("I", ids).tobytes()
-
-
 _encoders: dict[str, PieceEncoder] = {}
 
 
