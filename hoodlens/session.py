@@ -10,6 +10,7 @@ test) do they fall back to folders inside the session's warehouse directory.
 from __future__ import annotations
 
 import posixpath
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,18 @@ def _warehouse(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def _own_checkpoints(spark: SparkSession) -> str:
+    """Checkpoint folder inside the warehouse, for sessions that name none.
+
+    Refuses a warehouse on the machine's own disk when executors run elsewhere: each would
+    write to its own disk, and later reads would miss those files.
+    """
+    folder = posixpath.join(_warehouse(spark), "_checkpoints")
+    if not spark.sparkContext.master.startswith("local") and urlsplit(folder).scheme in ("", "file"):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all machines share; {folder} is local")
+    return folder
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
@@ -64,7 +77,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        configured = posixpath.join(_warehouse(spark), "_checkpoints")
+        configured = _own_checkpoints(spark)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 
@@ -72,7 +85,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def state_root(spark: SparkSession) -> str:
     """Folder for streaming-query checkpoints and job ledgers (shared storage)."""
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    base = configured.rstrip("/") if configured else posixpath.join(_warehouse(spark), "_checkpoints")
+    base = configured.rstrip("/") if configured else _own_checkpoints(spark)
     return posixpath.join(base, "hoodlens_state")
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
-from hoodlens.operators import categories, checkins, matching, profile
+from hoodlens.operators import categories, checkins, inspections, matching, profile
 from tests import fixtures
 
 
@@ -102,3 +105,35 @@ def test_checkin_gaps_pool_and_sort(tables):
     gaps = sorted(r["gap_seconds"] for r in checkins.checkin_gaps(checkin).collect()
                   if r["business_id"] == "b1" and r["gap_seconds"] is not None)
     assert gaps == [3600, 7200]
+
+
+def test_match_clusters_join_businesses_and_permits_of_one_name_and_zip(tables):
+    business, _, inspection = tables
+    got = rows(matching.match_clusters(business, inspection), "node_id", "node_type", "cluster_id", "cluster_size")
+    assert got == [
+        ("PR0000001", "permit", "PR0000001", 4), ("PR0000002", "permit", "PR0000001", 4),
+        ("PR0000003", "permit", "PR0000003", 2), ("b1", "business", "PR0000001", 4),
+        ("b2", "business", "PR0000001", 4), ("b3", "business", "PR0000003", 2)]
+
+
+def test_rating_by_grade_averages_matched_pairs(tables):
+    business, _, inspection = tables
+    got = rows(matching.rating_by_grade(matching.grade_review(business, inspection)),
+               "current_grade", "matches", "avg_stars", "avg_demerits")
+    assert got == [("A", 2, 3.5, 3.0), ("B", 2, 3.5, 15.0)]
+
+
+def test_permit_grade_history_splits_at_changes_and_absences(spark):
+    # No snapshot exists for the 29th, so the 30th directly follows the 28th.
+    first, second, last = (dt.date(2019, 6, d) for d in (27, 28, 30))
+    changed = F.when(F.col("permit_number") == "PR0000002", "A").otherwise(F.col("current_grade"))
+    snapshots = (fixtures.inspection(spark, first)
+                 .union(fixtures.inspection(spark, second).where("permit_number <> 'PR0000004'"))
+                 .union(fixtures.inspection(spark, last).withColumn("current_grade", changed)))
+    got = rows(inspections.permit_grade_history(snapshots), "permit_number", "valid_from", "valid_to",
+               "current_grade", "is_current")
+    assert got == [
+        ("PR0000001", first, last, "A", True),
+        ("PR0000002", first, second, "B", False), ("PR0000002", last, last, "A", True),
+        ("PR0000003", first, last, None, True),
+        ("PR0000004", first, first, "A", False), ("PR0000004", last, last, "A", True)]
