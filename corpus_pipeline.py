@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame.  ``run`` writes every
 stage's result as Parquet and reads it back as the next stage's documents, so a lost
 executor never costs more than the stage at hand.
+
+``docs`` has the columns of the documents table and possibly others, which stay.  Rows
+without a text, or with a null or repeated ``doc_id``, are documents like any other.
 """
 
 from __future__ import annotations
@@ -25,25 +28,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    rejected = quality.quality_verdicts(docs).where("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Documents that pass the quality rules; texts that share an id are judged one by one."""
+    row = F.struct("doc_id", F.xxhash64("text", "lang", "source"))
+    rejected = (quality.quality_verdicts(docs.withColumn("doc_id", row)).where("not kept")
+                .select(F.col("doc_id").alias("rejected")))
+    return docs.join(rejected, row == F.col("rejected"), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every near-duplicate group."""
+    """One document of every near-duplicate group, and one of rows that repeat id and text."""
     copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Whole documents, repeated or left out to bring each source near its target."""
+    """Whole documents, repeated or left out to bring each source near its target.
+
+    Rows that share an id, or have none, are taken equally often.
+    """
     checkpoint_root(spark)
     sized = jobs.sized_documents(docs, spark.read.parquet(table_path(data_dir, "labels")))
     taken = (mixing.mix(sized, jobs.mix_targets(sized), cut_last=False).where("taken > 0")
-             .select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("times")))
-    return (docs.join(taken, "doc_id")
-            .withColumn("time", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns))
+             .groupBy(F.col("doc_id").alias("taken_id"))
+             .agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("times")))
+    return (docs.join(taken, docs.doc_id.eqNullSafe(taken.taken_id))
+            .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), taken.times)).alias("time"))
+            .drop("time"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

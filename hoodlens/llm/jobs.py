@@ -35,9 +35,10 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def sized_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(doc_id, source, size, quality)``, ready for mixing."""
-    weight = F.when(F.col("quality") == 1, QUALITY_WEIGHTS[1]).when(F.col("quality") == 0, QUALITY_WEIGHTS[0])
-    labelled = labels.dropDuplicates(["doc_id"]).select("doc_id", weight.alias("quality"))
+    """``(doc_id, source, size, quality)``, ready for mixing; the best of repeated labels counts."""
+    quality = F.max("quality")
+    weight = F.when(quality == 1, QUALITY_WEIGHTS[1]).when(quality == 0, QUALITY_WEIGHTS[0])
+    labelled = labels.groupBy("doc_id").agg(weight.alias("quality"))
     return (documents.select("doc_id", "source", mixing.word_count("text").alias("size")).checkpoint()
             .join(labelled, "doc_id", "left"))
 
