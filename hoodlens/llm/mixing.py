@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoodlens.llm.components import stored
+
 #: Documents that share a slice of a source's key range, on average.
 SLICE_ROWS = 10_000
 
@@ -68,8 +70,9 @@ def mix(documents: DataFrame, targets: DataFrame, seed: int = 0, cut_last: bool
 
     counts = documents.groupBy(F.col("source").alias("of")).agg(
         F.ceil(F.count("*") / SLICE_ROWS).alias("slices"))
-    plan = targets.join(counts, F.col("source").eqNullSafe(F.col("of"))).drop("of") \
-        .withColumnRenamed("source", "of")
+    # Stored, so that Spark knows how small it is and need not gather each source in a task.
+    plan = stored(targets.join(counts, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+                  .withColumnRenamed("source", "of"))
     sliced = (keyed.join(plan, F.col("source").eqNullSafe(F.col("of"))).drop("of")
               .withColumn("slice", F.floor((1 - F.exp(-F.col("sort_key"))) * F.col("slices"))))
 
@@ -77,7 +80,7 @@ def mix(documents: DataFrame, targets: DataFrame, seed: int = 0, cut_last: bool
     starts = (sliced.groupBy("source", "slice").agg(F.sum("size").alias("n"))
               .select(F.col("source").alias("of"), F.col("slice").alias("at"),
                       F.coalesce(F.sum("n").over(before), F.lit(0)).alias("slice_start")))
-    within = Window.partitionBy("source", "slice").orderBy("sort_key", "doc_id") \
+    within = Window.partitionBy("source", "slice").orderBy("sort_key", "doc_id", "size") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ordered = (sliced.withColumn("upto", F.sum("size").over(within))
                .join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("at")))
