@@ -6,7 +6,9 @@ of documents that lie closest together, so junk does not stretch what counts as
 Documents far from that core by Mahalanobis distance are rejected.
 
 Everything runs as DataFrame expressions: one pass over the texts, then aggregates over
-the statistics.
+the statistics.  What is known of each group is stored as a table of its own, so Spark knows
+its size and, while it is small, sends it to the documents instead of gathering a whole
+group's documents in one task.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoodlens.llm.components import stored
 from hoodlens.session import checkpoint_root
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -103,25 +106,25 @@ def robust_distance(rows: DataFrame) -> DataFrame:
     group's median matches a normal distribution's.
     """
     names = list(FEATURES)
-    middle = rows.groupBy("group").agg(*[F.percentile_approx(n, 0.5, 1000).alias(f"m{i}") for i, n in enumerate(names)])
+    middle = stored(rows.groupBy("group").agg(
+        *[F.percentile_approx(n, 0.5, 1000).alias(f"m{i}") for i, n in enumerate(names)]))
     spread = (rows.join(middle, "group").groupBy("group")
               .agg(*[F.first(f"m{i}").alias(f"m{i}") for i in range(len(names))],
                    *[(1.4826 * F.percentile_approx(F.abs(F.col(n) - F.col(f"m{i}")), 0.5, 1000)).alias(f"d{i}")
                      for i, n in enumerate(names)]))
-    groups = spread.select("group", *[f"m{i}" for i in range(len(names))],
-                           *[(F.col(f"d{i}") ** 2 if i == j else F.lit(0.0)).alias(f"s{i}{j}")
-                             for i in range(len(names)) for j in range(i + 1)]).checkpoint()
+    groups = stored(spread.select("group", *[f"m{i}" for i in range(len(names))],
+                                  *[(F.col(f"d{i}") ** 2 if i == j else F.lit(0.0)).alias(f"s{i}{j}")
+                                    for i in range(len(names)) for j in range(i + 1)]))
     for _ in range(STEPS):
         near = _with_distance(rows, groups)
-        edge = near.groupBy("group").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("edge"))
+        edge = stored(near.groupBy("group").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("edge")))
         core = near.join(edge, "group").where("d2 <= edge")
-        groups = core.groupBy("group").agg(
+        groups = stored(core.groupBy("group").agg(
             *[F.avg(n).alias(f"m{i}") for i, n in enumerate(names)],
-            *[F.covar_pop(names[i], names[j]).alias(f"s{i}{j}") for i in range(len(names)) for j in range(i + 1)]
-        ).checkpoint()
+            *[F.covar_pop(names[i], names[j]).alias(f"s{i}{j}") for i in range(len(names)) for j in range(i + 1)]))
     near = _with_distance(rows, groups)
-    scale = near.groupBy("group").agg(
-        F.greatest(F.lit(1.0), F.percentile_approx("d2", 0.5, 1000) / CHI2_MEDIAN).alias("scale"))
+    scale = stored(near.groupBy("group").agg(
+        F.greatest(F.lit(1.0), F.percentile_approx("d2", 0.5, 1000) / CHI2_MEDIAN).alias("scale")))
     return near.join(scale, "group").withColumn("d2", F.col("d2") / F.col("scale")).drop("scale")
 
 
@@ -139,18 +142,18 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
     checkpoint_root(documents.sparkSession)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = (text_statistics(documents.select("doc_id", "text", "lang", "source"))
-            .drop("text").withColumn("base_failed", failed).checkpoint())
+            .withColumn("base_failed", failed)
+            .withColumn("language", F.to_json(F.struct("lang"))).withColumn("whole", F.to_json(F.struct("lang", "source")))
+            .drop("text", "lang", "source").checkpoint())
     judged = rows.where("not base_failed").select(
         "*", F.log(F.col("word_chars") / F.col("n_words")).alias("word_length"),
         F.sqrt(F.col("n_symbols") / F.col("n_words")).alias("symbols"),
         F.sqrt(F.col("n_dup_lines") / F.col("n_lines")).alias("dup_lines"),
         F.sqrt(F.col("n_repeat_words") / F.col("n_words")).alias("repeats"))
-    whole = F.to_json(F.struct("lang", "source"))
-    small = (judged.groupBy(whole.alias("whole")).count()
-             .select("whole", (F.col("count") < LEAST_GROUP).alias("small")))
-    grouped = (judged.withColumn("whole", whole).join(small, "whole")
-               .withColumn("group", F.when(F.col("small"), F.to_json(F.struct("lang"))).otherwise(F.col("whole")))
-               .drop("whole", "small"))
+    small = stored(judged.groupBy("whole").agg((F.count("*") < LEAST_GROUP).alias("small")))
+    grouped = (judged.join(small, "whole")
+               .withColumn("group", F.when(F.col("small"), F.col("language")).otherwise(F.col("whole")))
+               .drop("whole", "language", "small"))
     results = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return (robust_distance(grouped).select(*results, "d2", (F.col("d2") <= CHI2_CUT).alias("kept"))
             .unionByName(rows.where("base_failed").select(
