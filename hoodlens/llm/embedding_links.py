@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoodlens.llm.components import connected_components
+from hoodlens.llm.components import connected_components, stored
 from hoodlens.session import checkpoint_root
 
 #: Vectors of one block; a task compares two blocks.
@@ -112,20 +112,22 @@ def embedding_links(embeddings: DataFrame, cosine: float = 0.93) -> DataFrame:
 
     counts = classes.groupBy("label", "dims").agg(F.count("*").alias("n"))
     drawn = Window.partitionBy("label", "dims").orderBy("draw")
-    pivots = (classes.join(counts, ["label", "dims"])
-              .withColumn("draw", F.xxhash64("class_id"))
-              # A small random part of each label is enough to draw its pivots from.
-              .where((F.pmod("draw", F.lit(1 << 20)) / float(1 << 20)) <= 8.0 * MOST_PIVOTS / F.col("n"))
-              .withColumn("rank", F.row_number().over(drawn))
-              .where(F.col("rank") <= F.least(F.lit(MOST_PIVOTS), F.ceil(F.col("n") / BLOCK)))
-              .groupBy("label", "dims").agg(F.collect_list("embedding").alias("pivots")))
+    # Stored, so that Spark knows their size and need not gather each label in a task.
+    pivots = stored(
+        classes.join(stored(counts), ["label", "dims"])
+        .withColumn("draw", F.xxhash64("class_id"))
+        # A small random part of each label is enough to draw its pivots from.
+        .where((F.pmod("draw", F.lit(1 << 20)) / float(1 << 20)) <= 8.0 * MOST_PIVOTS / F.col("n"))
+        .withColumn("rank", F.row_number().over(drawn))
+        .where(F.col("rank") <= F.least(F.lit(MOST_PIVOTS), F.ceil(F.col("n") / BLOCK)))
+        .groupBy("label", "dims").agg(F.collect_list("embedding").alias("pivots")))
     celled = (classes.join(pivots, ["label", "dims"])
               .mapInPandas(_cells(math.sqrt(2 - 2 * cosine)),
                            "class_id long, copies long, label string, dims int, cell int, home boolean, "
                            "embedding array<double>")).checkpoint()
 
     place = ["label", "dims", "cell"]
-    blocks = celled.groupBy(place).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = stored(celled.groupBy(place).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
     sized = celled.join(blocks, place).withColumn("block", F.pmod(F.xxhash64("class_id"), "blocks").cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     own = sized.where("home").select("*", F.lit(0).alias("role"), F.col("block").alias("x"), every.alias("y"))
