@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoodlens import schemas
-from hoodlens.operators import categories, checkins, inspections, listings, matching, profile
+from hoodlens.operators import categories, checkins, coverage, inspections, listings, matching, profile
 from hoodlens.plans import nightly
 from hoodlens.session import publish_root, state_root
 from hoodlens.sinks import JdbcTables, ParquetTables, default_store
-from hoodlens.sources import archives, feed, tables
+from hoodlens.sources import archives, feed, raw, tables
 from hoodlens.streaming import checkin_hours, common, latest_grade, refresh
 
 # Embedded in-process database used when no JDBC URL is configured for the session.
@@ -287,6 +287,12 @@ def business_agg(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, "business_agg", categories.business_agg(_business(spark, data_dir)))
 
 
+def permits_and_listings_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed businesses and currently permitted establishments per ZIP, in SQL over views."""
+    raw.register_views(spark, {"business": _business(spark, data_dir), "inspection": _inspection(spark, data_dir)})
+    return spark.sql(coverage.PERMITS_AND_LISTINGS_BY_ZIP)
+
+
 def business_agg_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-location category aggregate over trimmed, merged labels."""
     return categories.business_agg(_business(spark, data_dir), clean_categories=True)

@@ -6,7 +6,9 @@ from __future__ import annotations
 import os
 
 from hoodlens.operators.categories import business_agg
+from hoodlens.operators.coverage import PERMITS_AND_LISTINGS_BY_ZIP
 from hoodlens.sources import raw, tables
+from tests import fixtures
 from tests.compare import diff_rows
 from tests.conftest import data_root
 
@@ -24,6 +26,13 @@ GROUP BY 1, 2, 3, 4, 5, 6
 """
 
 
+def test_permits_and_listings_by_zip(spark):
+    raw.register_views(spark, {"business": fixtures.business(spark), "inspection": fixtures.inspection(spark)})
+    got = spark.sql(PERMITS_AND_LISTINGS_BY_ZIP).collect()
+    # The ZIP+4 permit belongs to 89002; the Canadian listing has no ZIP.
+    assert sorted(map(tuple, got)) == [("89002", 1, 1), ("89101", 3, 3)]
+
+
 def test_sql_over_views_equals_operator(spark):
     business = tables.read_business(spark, os.path.join(data_root(), "odd"
                                                          if os.path.isdir(os.path.join(data_root(), "odd"))
