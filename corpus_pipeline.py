@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoodlens.llm import jobs, mixing, near_duplicates, packing, quality, toxicity
+from hoodlens.llm.components import stored
 from hoodlens.session import checkpoint_root
 from hoodlens.sources.tables import table_path
 
@@ -35,10 +36,22 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return docs.join(rejected, row == F.col("rejected"), "left_anti")
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``(row, doc)``: every row with a number of its own, stored so that it stays the same."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every near-duplicate group, and one of rows that repeat id and text."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    """One document of every near-duplicate group, and one of rows that repeat id and text.
+
+    Rows are compared one by one, whatever their ids; the smallest id of a group stays.
+    """
+    keyed = _keyed(docs)
+    groups = near_duplicates.near_duplicates(keyed.select(F.col("row").alias("doc_id"), "doc.text"))
+    ids = keyed.select("row", F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row").alias("place"))
+    kept = (groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+            .groupBy("component_id").agg(F.min("place")["row"].alias("row")))
+    return keyed.join(kept, "row", "left_semi").select("doc.*").dropDuplicates(["doc_id", "text"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

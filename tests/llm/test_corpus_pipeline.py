@@ -64,6 +64,15 @@ def test_one_document_of_each_group_stays(spark, stages, documents):
     assert _ids(kept) == _ids(documents.where("doc_id is null or doc_id <> 200").dropDuplicates(["doc_id", "text"]))
 
 
+def test_rows_that_share_an_id_are_compared_one_by_one(spark, stages):
+    found, folder = stages
+    rng = random.Random(5)
+    copied, other, lone = (_prose(rng) for _ in range(3))
+    docs = spark.createDataFrame([(3, copied), (5, copied), (5, other), (None, lone), (None, lone + " end")], "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in found["near duplicates"](spark, docs, folder).collect()]
+    assert len(kept) == 3 and {(3, copied), (5, other)} < set(kept)
+
+
 def test_mix_takes_whole_documents(spark, stages, documents):
     found, folder = stages
     mixed = found["source mix"](spark, documents, folder)
