@@ -57,16 +57,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Whole documents, repeated or left out to bring each source near its target.
 
-    Rows that share an id, or have none, are taken equally often.
+    Rows that share an id, or have none, are drawn one by one.
     """
     checkpoint_root(spark)
-    sized = jobs.sized_documents(docs, spark.read.parquet(table_path(data_dir, "labels")))
-    taken = (mixing.mix(sized, jobs.mix_targets(sized), cut_last=False).where("taken > 0")
-             .groupBy(F.col("doc_id").alias("taken_id"))
-             .agg(F.max(F.col("taken") / F.col("size")).cast("int").alias("times")))
-    return (docs.join(taken, docs.doc_id.eqNullSafe(taken.taken_id))
-            .select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), taken.times)).alias("time"))
-            .drop("time"))
+    keyed = _keyed(docs)
+    sized = jobs.sized_documents(keyed.select("row", "doc.doc_id", "doc.source", "doc.text"),
+                                 spark.read.parquet(table_path(data_dir, "labels")))
+    taken = (mixing.mix(sized, jobs.mix_targets(sized), cut_last=False, identity=jobs.DOCUMENT_IDENTITY)
+             .where("taken > 0").select("row", (F.col("taken") / F.col("size")).cast("int").alias("times")))
+    return (keyed.join(taken, "row").select("doc", F.explode(F.sequence(F.lit(1), "times")))
+            .select("doc.*"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

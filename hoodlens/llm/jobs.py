@@ -23,6 +23,8 @@ MIX_SHARE = 1.5
 #: Sampling weights by the quality label; unlabelled documents weigh 1.
 QUALITY_WEIGHTS = {0: 0.5, 1: 2.0}
 TOXIC_FROM = 0.7
+#: What tells documents apart when ids are missing or repeated.
+DOCUMENT_IDENTITY = ("doc_id", "text_hash")
 
 
 def tokenizer_file(name: str) -> str:
@@ -35,11 +37,16 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def sized_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(doc_id, source, size, quality)``, ready for mixing; the best of repeated labels counts."""
+    """``(doc_id, source, size, text_hash, quality)``, ready for mixing; the best of repeated labels counts.
+
+    A column ``row`` of ``documents`` stays.
+    """
     quality = F.max("quality")
     weight = F.when(quality == 1, QUALITY_WEIGHTS[1]).when(quality == 0, QUALITY_WEIGHTS[0])
     labelled = labels.groupBy("doc_id").agg(weight.alias("quality"))
-    return (documents.select("doc_id", "source", mixing.word_count("text").alias("size")).checkpoint()
+    row = [c for c in documents.columns if c == "row"]
+    return (documents.select(*row, "doc_id", "source", mixing.word_count("text").alias("size"),
+                             F.xxhash64("text").alias("text_hash")).checkpoint()
             .join(labelled, "doc_id", "left"))
 
 
@@ -56,7 +63,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a weighted mix of the sources takes."""
     checkpoint_root(spark)
     sized = sized_documents(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
-    return mixing.mix(sized, mix_targets(sized)) \
+    return mixing.mix(sized, mix_targets(sized), identity=DOCUMENT_IDENTITY) \
         .select("doc_id", "size", "source_size", "target", "taken", "source")
 
 

@@ -11,6 +11,8 @@ key range, and only within a slice are documents put in order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from hoodlens.llm.components import stored
 
 #: Documents that share a slice of a source's key range, on average.
 SLICE_ROWS = 10_000
+#: Parts in which rows that share an id are numbered.
+CHUNKS = 1000
 
 
 def word_count(text: str | Column) -> Column:
@@ -51,22 +55,43 @@ def source_targets(sources: DataFrame, total: Column, most_epochs: float = 2.0)
     return leveled.select("source", "source_size", share.alias("target"))
 
 
-def mix(documents: DataFrame, targets: DataFrame, seed: int = 0, cut_last: bool = True) -> DataFrame:
+def _numbered(documents: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Adds ``copy``, which numbers the rows that agree in ``identity`` from 0.
+
+    Such rows are counted in many chunks, so that a large group needs no task of its own.
+    """
+    rows = stored(documents.withColumn("chunk", F.monotonically_increasing_id() % CHUNKS))
+    in_chunk = Window.partitionBy(*identity, "chunk").orderBy("size")
+    before = Window.partitionBy(*identity).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    # Only groups of several chunks have starts; they are stored, so that Spark knows how few they are.
+    starts = stored(rows.groupBy(*identity, "chunk").count().withColumn("start", F.sum("count").over(before))
+                    .where("start > 0").select(F.xxhash64(*identity, "chunk").alias("of"),
+                                               F.struct(*identity, "chunk").alias("group"), "start"))
+    same = (F.xxhash64(*identity, "chunk") == F.col("of")) & F.struct(*identity, "chunk").eqNullSafe(F.col("group"))
+    return (rows.withColumn("copy", F.row_number().over(in_chunk) - 1).join(starts, same, "left")
+            .withColumn("copy", F.col("copy") + F.coalesce("start", F.lit(0))).drop("of", "group", "start", "chunk"))
+
+
+def mix(documents: DataFrame, targets: DataFrame, seed: int = 0, cut_last: bool = True,
+        identity: Sequence[str] = ("doc_id",)) -> DataFrame:
     """How much of each document the mix takes.
 
     ``documents(doc_id, source, size, quality)`` has one row per document; ``quality`` is
     its sampling weight (null or not positive: 1).  ``targets(source, source_size, target)``
     comes from :func:`source_targets`.  Returns ``doc_id``, ``source``, ``size``,
-    ``source_size``, ``target`` and ``taken``, the tokens taken with repeats.
+    ``source_size``, ``target`` and ``taken``, the tokens taken with repeats, after any other
+    columns of ``documents``.
 
     The last document of a budget is cut to meet it exactly, or with ``cut_last=False``
-    taken whole if at least half of it fits.  Keys depend only on ``doc_id`` and ``seed``,
-    so reruns agree.  A null source is a source of its own; documents without tokens are
+    taken whole if at least half of it fits.  Every row has a draw of its own.  It depends on
+    the columns in ``identity``, a number among rows that agree in them, and ``seed``, so
+    reruns agree where ``identity`` tells documents apart.  A null source is a source of its own; documents without tokens are
     returned with 0 taken; rows that repeat a ``doc_id`` count as documents of their own.
     """
-    draw = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    draw = (F.pmod(F.xxhash64(*identity, "copy", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weight = F.when(F.col("quality") > 0, F.col("quality")).otherwise(1.0)
-    keyed = documents.withColumn("sort_key", -F.log(draw) / weight)
+    others = [c for c in documents.columns if c not in ("doc_id", "source", "size", "quality")]
+    keyed = _numbered(documents, identity).withColumn("sort_key", -F.log(draw) / weight)
 
     counts = documents.groupBy(F.col("source").alias("of")).agg(
         F.ceil(F.count("*") / SLICE_ROWS).alias("slices"))
@@ -93,5 +118,5 @@ def mix(documents: DataFrame, targets: DataFrame, seed: int = 0, cut_last: bool
         part = F.greatest(F.lit(0), F.least("size", left))
     else:
         part = F.when(2 * left >= F.col("size"), F.col("size")).otherwise(0)
-    return ordered.select("doc_id", "source", "size", "source_size", "target",
+    return ordered.select(*others, "doc_id", "source", "size", "source_size", "target",
                           (epochs * F.col("size") + part).cast("long").alias("taken"))

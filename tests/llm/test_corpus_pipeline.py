@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from hoodlens.llm import jobs
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, label string, taken long, row string"
 
@@ -82,6 +83,17 @@ def test_mix_takes_whole_documents(spark, stages, documents):
     assert {r["count"] for r in per_row.collect()} <= {1, 2}
 
 
+def test_mix_draws_rows_without_an_id_one_by_one(spark, stages):
+    found, folder = stages
+    docs = spark.createDataFrame([(None, f"{i} word word word", "abc"[i % 3]) for i in range(600)], "doc_id long, text string, source string")
+    mixed = found["source mix"](spark, docs, folder)
+    # 2400 words are mixed to 3600: the first two sources reach twice their size or their share.
+    sized = jobs.sized_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    targets = {r.source: r.target for r in jobs.mix_targets(sized).collect()}
+    got = {r.source: 4 * r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert all(abs(got[s] - targets[s]) <= 4 for s in targets)
+
+
 def test_packing_keeps_every_document(spark, stages, documents):
     found, folder = stages
     pieces = found["packing"](spark, documents, folder)

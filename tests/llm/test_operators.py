@@ -161,6 +161,12 @@ def test_targets_and_mix(spark):
     assert {r.source: r.n for r in got} == {"a": 200, "b": 1267, None: 633} and all(r.over <= 0 for r in got)
 
 
+def test_mix_draws_every_row_by_itself(spark):
+    rows = spark.createDataFrame([(None, "a", 1, None)] * 3000, "doc_id long, source string, size long, quality double")
+    numbered = mixing._numbered(rows.repartition(3), ["doc_id"])
+    assert sorted(r["copy"] for r in numbered.collect()) == list(range(3000))
+
+
 def test_text_statistics_equal_plain_python(documents):
     for r in quality.text_statistics(documents).collect():
         w, text = WORD.findall(r.text or ""), r.text or ""
