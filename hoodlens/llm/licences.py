@@ -3,7 +3,10 @@
 A multinomial logistic regression over hashed words and word pairs tells licence families
 from ordinary paragraphs.  It learns from known notices and from a bounded sample of the
 corpus, which also sets how sure a prediction has to be.  A predicted family is then
-confirmed by comparing the paragraph with that family's notices.
+confirmed by finding one of that family's notices in the paragraph.
+
+Notices stand on a line of their own or are wrapped over several, so both single lines and
+wrapped lines joined into paragraphs are read.
 """
 
 from __future__ import annotations
@@ -18,22 +21,37 @@ from pyspark.sql import functions as F
 
 from hoodlens.session import checkpoint_root
 
-#: Common short notices of each licence family.
+#: Common notices of each licence family, short ones and the headers and permissions of full texts.
 NOTICES = {
     "apache": ["Licensed under the Apache License, Version 2.0.",
                "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
-               "compliance with the License.", "SPDX-License-Identifier: Apache-2.0"],
+               "compliance with the License.", "SPDX-License-Identifier: Apache-2.0",
+               "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+               "distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."],
     "mit": ["Released under the MIT License.", "Licensed under the MIT license.", "SPDX-License-Identifier: MIT",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+            "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+            "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+            "conditions:", "Copyright (c) the authors. Released under the MIT License. See the LICENSE file for details."],
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
             "Released under the GNU General Public License, version 2 or later.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License", "SPDX-License-Identifier: GPL-3.0-or-later"],
+            "General Public License", "SPDX-License-Identifier: GPL-3.0-or-later",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+            "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+            "option) any later version."],
     "lgpl": ["Licensed under the GNU Lesser General Public License, version 2.1.",
-             "SPDX-License-Identifier: LGPL-2.1-only"],
+             "SPDX-License-Identifier: LGPL-2.1-only",
+             "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+             "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+             "(at your option) any later version."],
     "bsd": ["Released under the BSD 3-Clause License.", "Licensed under the BSD license.",
             "Redistribution and use in source and binary forms, with or without modification, are permitted",
-            "SPDX-License-Identifier: BSD-3-Clause"],
+            "SPDX-License-Identifier: BSD-3-Clause",
+            "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+            "that the following conditions are met:"],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
             "SPDX-License-Identifier: MPL-2.0"],
     "cc-by": ["Licensed under CC BY 4.0.",
@@ -61,9 +79,27 @@ def _with_terms(rows: DataFrame) -> DataFrame:
 
 
 def paragraphs(documents: DataFrame) -> DataFrame:
-    """``(doc_id, paragraph, text)``: the non-blank lines of every text, numbered from 0."""
-    return (documents.select("doc_id", F.posexplode(F.split("text", r"\n")).alias("paragraph", "text"))
-            .where(F.col("text").rlike(r"[\p{L}\p{N}]")))
+    """``(row, doc_id, passage, paragraph, whole, text)``: lines, and wrapped lines joined.
+
+    A passage ends at a blank line or a line that ends a sentence.  Each of its lines is a
+    row, and so is the passage (``whole``) if it has several.  ``paragraph`` and ``passage``
+    are the numbers of their first lines from 0, ``row`` tells documents apart.
+    """
+    # Lines carry their number before a \x01, and \x02 ends a passage.
+    lines = F.transform(F.split(F.translate("text", "\x01\x02", "  "), r"\n"), lambda x, i: F.when(
+        x.rlike(r"[\p{L}\p{N}]"),
+        F.concat(i.cast("string"), F.lit("\x01"), x, F.when(x.rlike(r"[.!?:;][^\p{L}\p{N}]*$"), "\x02").otherwise("")))
+        .otherwise("\x02"))
+    number = lambda x: F.regexp_extract(x, "([0-9]+)\x01", 1).cast("int")
+    return (documents.select(F.monotonically_increasing_id().alias("row"), "doc_id",
+                             F.explode(F.split(F.array_join(lines, "\n"), "\x02")).alias("joined"))
+            .where(F.col("joined").contains("\x01"))
+            .select("row", "doc_id", number(F.col("joined")).alias("passage"), F.trim(F.col("joined"), F.lit("\n")).alias("joined"))
+            .withColumn("parts", F.split("joined", "\n"))
+            .select("row", "doc_id", "passage", F.explode(F.when(F.size("parts") > 1, F.concat("parts", F.array("joined")))
+                                                          .otherwise(F.col("parts"))).alias("text"))
+            .select("row", "doc_id", "passage", number(F.col("text")).alias("paragraph"),
+                    F.col("text").contains("\n").alias("whole"), F.regexp_replace("text", "[0-9]+\x01", "").alias("text")))
 
 
 @dataclass(frozen=True)
@@ -101,7 +137,7 @@ def fit(documents: DataFrame, sample_rows: int = 4000, false_alarms: float = 0.0
     first = documents.select("doc_id", F.xxhash64("doc_id").alias("draw")).orderBy("draw", "doc_id").limit(sample_rows)
     plain = (paragraphs(documents.join(F.broadcast(first.select("doc_id").distinct()), "doc_id"))
              .where(~F.col("text").rlike("(?i)licen[sc]|copyright|redistribut|permission|creative commons"))
-             .withColumn("draw", F.xxhash64("doc_id", "paragraph")).orderBy("draw").limit(sample_rows)
+             .withColumn("draw", F.xxhash64("doc_id", "paragraph", "text")).orderBy("draw").limit(sample_rows)
              .select("text", (F.col("draw") % 2 == 0).alias("train")))
     plain = _with_terms(plain).withColumn("label", F.lit(0.0)).coalesce(1).checkpoint()
     examples = (_with_terms(known).withColumn("weight", F.lit(20.0))
@@ -117,21 +153,34 @@ def fit(documents: DataFrame, sample_rows: int = 4000, false_alarms: float = 0.0
 def licence_notices(documents: DataFrame, classifier: LicenceClassifier, least_match: float = 0.6) -> DataFrame:
     """Licence notices in ``documents(doc_id, text)``, one row per paragraph that is one.
 
-    Returns ``doc_id``, ``paragraph`` (its line number from 0), ``family``, ``probability``
-    and ``match``, the share of words and word pairs that the paragraph and the family's
-    closest notice have in common, at least ``least_match``.
+    Returns ``doc_id``, ``paragraph`` (the number of its first line from 0), ``family``,
+    ``probability`` and ``match``, at least ``least_match``: the share of a notice's words
+    and word pairs that the paragraph has, or of those that only this family's notices use,
+    if that is less.  Text around a notice does not count against it.  Wrapped lines are
+    reported as one notice unless one of them is a notice by itself.
 
     Null and empty texts have no paragraphs.  Rows with a null or repeated ``doc_id`` are
     searched like any other.  Other columns are ignored.
     """
     spark = documents.sparkSession
-    notices = spark.createDataFrame([(f, n) for f, texts in NOTICES.items() for n in texts],
-                                    "family string, text string")
-    notices = _with_terms(notices).groupBy("family").agg(F.collect_list("terms").alias("notices"))
+    notices = _with_terms(spark.createDataFrame([(f, n) for f, texts in NOTICES.items() for n in texts],
+                                                "family string, text string"))
+    own = (notices.select("family", F.explode("terms").alias("term")).groupBy("term")
+           .agg(F.min("family").alias("family"), F.max("family").alias("last")).where("family = last")
+           .groupBy("family").agg(F.collect_list("term").alias("own")))
+    notices = (notices.join(own, "family").select("family", F.struct(
+        F.array_distinct("terms").alias("all"), F.array_intersect("terms", "own").alias("own")).alias("notice"))
+        .groupBy("family").agg(F.collect_list("notice").alias("notices")))
     found = (classifier.predict(_with_terms(paragraphs(documents)))
              # The join leaves out the unknown; a filter would be evaluated with the model once more.
              .join(F.broadcast(notices), "family"))
-    match = F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect("terms", n))
-                                    / F.size(F.array_union("terms", n))))
-    return (found.select("doc_id", F.col("paragraph").cast("long"), "family", "probability", match.alias("match"))
-            .where(F.col("match") >= least_match))
+    share = lambda part: F.when(F.size(part) > 0, F.size(F.array_intersect("terms", part)) / F.size(part)).otherwise(0.0)
+    match = F.array_max(F.transform("notices", lambda n: F.least(share(n["all"]), share(n["own"]))))
+    matched = (found.select("row", "doc_id", "passage", "whole", F.col("paragraph").cast("long"), "family", "probability",
+                            match.alias("match")).where(F.col("match") >= least_match))
+    result = ["paragraph", "family", "probability", "match"]
+    lines = F.filter("found", lambda x: ~x["whole"])
+    return (matched.groupBy("row", "passage").agg(F.first("doc_id").alias("doc_id"),
+                                                  F.collect_list(F.struct("whole", *result)).alias("found"))
+            .select("doc_id", F.explode(F.when(F.size(lines) > 0, lines).otherwise(F.col("found"))).alias("n"))
+            .select("doc_id", *[F.col("n")[c].alias(c) for c in result]))

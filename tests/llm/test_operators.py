@@ -218,6 +218,20 @@ def test_licence_notices(spark, sf_small):
     assert sorted((r.doc_id - 10**6, r.paragraph, r.family) for r in got) == [(0, 1, "mit"), (1, 0, "apache")]
 
 
+def test_whole_licence_texts(spark, sf_small):
+    corpus = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text")
+    gpl = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+           "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.")
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\n"
+           "in the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n"
+           "copies of the Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:")
+    texts = ["A tool.\n\n" + gpl + "\n\nMore prose.", "MIT License\n\n" + mit, "# " + gpl.replace("\n", "\n# "),
+             "Copyright 2021 Jane Doe. Released under the MIT License. See the LICENSE file for details.", "Licensed under the Parking license."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = licences.licence_notices(rows, licences.fit(corpus)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in got) == [(0, 2, "gpl"), (1, 2, "mit"), (2, 0, "gpl"), (3, 0, "mit")]
+
+
 def test_revisits(spark):
     at = lambda day, hour=0: dt.datetime(2024, 1, day, hour)
     rows = [(1, "http://www.A.org/x/", at(1), "response", 200, {"etag": "1", "content-type": "t"}, "one"),
