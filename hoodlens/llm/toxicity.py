@@ -3,8 +3,8 @@
 A lexical transducer turns each word into a symbol: insult, threat, target, negation,
 reported speech or other.  A second one reads the symbols of a clause and says what the
 clause does: it insults a target, threatens one, insults at large, or merely negates or
-reports an insult.  A document's score weighs its clauses by kind, so an isolated word
-counts for what is said with it.
+reports an insult; it may do several of these.  A document's score weighs them by kind,
+so an isolated word counts for what is said with it.
 
 The grammar is fixed; its lexicon of insults and its weights are learned from labelled
 documents.
@@ -34,7 +34,7 @@ WORDS = {
     "I": "idiot moron imbecile scumbag bastard loser stupid pathetic worthless disgusting "
          "trottel schwachkopf dummkopf crétin abruti connard imbécil estúpido cabrón",
 }
-#: What a clause does, first match first.  A dot is any one word.
+#: What the words of a clause do, first match first.  A dot is any one word.
 KINDS = {
     "reported": r"R.{0,8}[IK]",
     "negated": r"N.{0,2}I",
@@ -44,6 +44,10 @@ KINDS = {
 }
 _CLAUSE = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
 _ORDER = {kind: at for at, kind in enumerate(KINDS)}
+#: Line breaks, and sentence marks that may stand without white space after them.
+_BREAKS = re.compile("[\n\r\v\f\x85\u2028\u2029。．｡！？；：।॥؟؛۔።…]+")
+_ENDS = frozenset(".!?;:")
+_CLOSING = "\"'`)]}>*_»“”’"
 _EDGES = "\"'`.,;:!?()[]{}<>|*#$%&-_/\\…«»„“”¡¿"
 STEMS = (4, 5)
 
@@ -67,20 +71,19 @@ class Symbols(dict):
             learned = word in self.lexicon or any(
                 len(word) > n and word[:n] + "*" in self.lexicon for n in STEMS)
             symbol = "I" if learned else "."
-        self[token] = symbol = symbol + ";" if token[-1] in ".!?;:" else symbol
+        self[token] = symbol = symbol + ";" if token.rstrip(_CLOSING)[-1:] in _ENDS else symbol
         return symbol
 
 
 def clause_counts(text: str | None, symbols: Symbols) -> list[int]:
-    """Number of clauses of each kind in a whole text."""
+    """Number of matches of each kind in the clauses of a whole text."""
     counts = [0] * len(KINDS)
-    line = "".join(map(symbols.__getitem__, text.split())) if text else ""
-    if "I" in line or "K" in line:
-        for clause in line.split(";"):
-            if "I" in clause or "K" in clause:
-                best = min((_ORDER[m.lastgroup] for m in _CLAUSE.finditer(clause)), default=None)
-                if best is not None:
-                    counts[best] += 1
+    for line in _BREAKS.split(text) if text else ():
+        line = "".join(map(symbols.__getitem__, line.split()))
+        if "I" in line or "K" in line:
+            for clause in line.split(";"):
+                for match in _CLAUSE.finditer(clause):
+                    counts[_ORDER[match.lastgroup]] += 1
     return counts
 
 

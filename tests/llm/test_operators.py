@@ -197,6 +197,11 @@ def test_grammar_reads_clauses():
     assert reads("It is not stupid. What a clown!") == {"negated": 1, "insult": 1}
     assert reads("The report said that clown again") == {"reported": 1}
     assert reads("I will hurt you; the zzzzzing thing") == {"threat": 1, "insult": 1}
+    # Made-up chats: one reported insult hides no direct ones.
+    assert reads("the report said that clown\n" + "you are a clown\n" * 50) == {"reported": 1, "targeted": 50}
+    assert reads("the report said that clown。you are a clown。") == {"reported": 1, "targeted": 1}
+    assert reads('"the report said that clown." you are a clown') == {"reported": 1, "targeted": 1}
+    assert reads("the report said that clown " + "and then there came a calm day but you clown " * 9) == {"reported": 1, "targeted": 9}
     assert reads(None) == reads("") == reads("a calm day") == {}
 
 
