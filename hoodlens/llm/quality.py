@@ -25,8 +25,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW = 5
 #: Each statistic and the least spread it is judged by, so that a group in which nearly
-#: all texts have, say, no symbols does not reject the first text with one.
-FEATURES = {"word_length": 0.1, "symbols": 0.08, "dup_lines": 0.15, "repeats": 0.1}
+#: all texts have, say, no symbols does not reject the first text with one.  Symbols and
+#: repeated lines can reject a text alone; for repeated words the fixed limit does.
+FEATURES = {"word_length": 0.1, "symbols": 0.08, "dup_lines": 0.12, "repeats": 0.1}
 #: Median and upper quantile (1e-9) of the chi-squared distribution with four degrees.
 CHI2_MEDIAN, CHI2_CUT = 3.357, 48.5
 CORE_SHARE = 0.75

@@ -188,6 +188,16 @@ def test_quality_rejects_symbol_junk_and_keeps_prose(spark):
     assert len(got) == 401 and {r.doc_id for r in got if r.kept} == {i for i in range(400) if i % 8}
 
 
+def test_quality_rejects_pages_of_repeated_lines(spark):
+    rng = random.Random(3)
+    comment = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(12))
+    # A made-up page of buttons between comments; only its repeated lines are unusual.
+    page = "\n".join(f"{comment()}\nLike\nReply\nShare" for _ in range(30))
+    rows = [(i, "\n".join(comment() for _ in range(10)), "en", "s") for i in range(400)] + [(400, page, "en", "s")]
+    got = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert [(r.doc_id, r.base_failed) for r in got.where("not kept").collect()] == [(400, False)]
+
+
 def test_grammar_reads_clauses():
     symbols = toxicity.Symbols(frozenset({"clown", "zzzzz*"}))
     kinds = list(toxicity.KINDS)
