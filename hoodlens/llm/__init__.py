@@ -12,6 +12,9 @@ Each module holds one operator, a function from DataFrames to a DataFrame:
 - ``token_files``: token ids in keyed binary shards
 - ``quality``: robust outliers among text statistics
 - ``tool_calls``: link, order and check the tool calls of conversations
+- ``fill_in_middle``: cut texts in three and move the middle to the end
+- ``merkle``: hash trees over a corpus, with a proof for every document
+- ``repeats``: find long passages that repeat anywhere in the corpus
 
 ``jobs`` applies them to a folder of tables.
 """

@@ -7,12 +7,13 @@ notice, for whole tables.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hoodlens.llm import (embedding_links, licences, mixing, near_duplicates, packing, quality, token_files,
-                          toxicity)
+from hoodlens.llm import (embedding_links, fill_in_middle, licences, merkle, mixing, near_duplicates, packing, quality,
+                          token_files, toxicity)
 from hoodlens.session import checkpoint_root
 from hoodlens.sources.tables import table_path
 
@@ -120,3 +121,28 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics and verdict of the quality rules for every document."""
     return quality.quality_verdicts(_read(spark, data_dir, "documents")).drop("d2")
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut for fill-in-middle training, with checksums of the output and the restored text."""
+    return fill_in_middle.digests(fill_in_middle.output_pieces(_read(spark, data_dir, "documents")))
+
+
+#: What a document's leaf in the manifest covers.
+MANIFEST_FIELDS = ["doc_id", "source", "lang", "n_chars"]
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle proof for every document, tried on texts of which a third are altered.
+
+    Altered texts have A-Z in lower case, so their proofs should lead to another root.
+    """
+    documents = _read(spark, data_dir, "documents")
+    capitals = string.ascii_uppercase
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    altered = F.when(chosen, merkle.record_digest(*MANIFEST_FIELDS, F.translate("text", capitals, capitals.lower())))
+    found = merkle.manifest(documents.select("lang", "doc_id", merkle.record_digest(*MANIFEST_FIELDS, "text").alias("leaf"),
+                                             altered.alias("altered")))
+    return (found.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest().alias("proof_sha256"),
+                         merkle.folded_root(F.coalesce("altered", "leaf")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
