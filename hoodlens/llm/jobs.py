@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoodlens.llm import (embedding_links, fill_in_middle, licences, merkle, mixing, near_duplicates, packing, quality,
-                          token_files, toxicity)
+                          repeats, token_files, toxicity)
 from hoodlens.session import checkpoint_root
 from hoodlens.sources.tables import table_path
 
@@ -146,3 +146,11 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     return (found.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest().alias("proof_sha256"),
                          merkle.folded_root(F.coalesce("altered", "leaf")).alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 400-byte passage that starts at two places is removed."""
+    found = repeats.without_repeats(_read(spark, data_dir, "documents"), width=400)
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return found.select("doc_id", "n_bytes", removed.cast("long").alias("n_removed"),
+                        F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
