@@ -55,19 +55,21 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def fragments(text: bytes, width: int) -> Iterator[np.ndarray]:
-    """Runs of passages with one anchor: its hash, the content's hash, begin and length.
+def fragments(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Runs of passages with one anchor, in texts that follow one another in ``data``.
 
+    ``offsets`` says where each text begins, and where the last one ends.  Yields rows of the
+    text's number, the anchor's hash, the content's hash, begin in the text, and length.
     Hashes are sums over powers of a base; fragments are shorter than the strings on which
     such sums are known to collide.
     """
     anchor = min(ANCHOR, width)
     numbers, powers, inverse = _tables(SLICE + width)
     place = np.uint64(SLICE * 2 - 1)
-    for begin in range(0, len(text) - width + 1, SLICE):
-        data = np.frombuffer(text, np.uint8)[begin:begin + SLICE + width - 1]
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(numbers[data] * powers[:len(data)], dtype=np.uint64)))
-        hashes = _mixed((sums[anchor:] - sums[:-anchor]) * inverse[:len(data) - anchor + 1])
+    for begin in range(0, len(data) - width + 1, SLICE):
+        part = data[begin:begin + SLICE + width - 1]
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(numbers[part] * powers[:len(part)], dtype=np.uint64)))
+        hashes = _mixed((sums[anchor:] - sums[:-anchor]) * inverse[:len(part) - anchor + 1])
         # With their places as last bits, the leftmost of equal hashes is the smallest.
         least = (hashes & ~place) | np.arange(len(hashes), dtype=np.uint64)
         span, wanted = 1, width - anchor + 1
@@ -76,10 +78,15 @@ def fragments(text: bytes, width: int) -> Iterator[np.ndarray]:
             least = np.minimum(least[:-step], least[step:])
             span += step
         at = (least & place).astype(np.int64)
-        first = np.concatenate(([0], np.flatnonzero(np.diff(at)) + 1))
+        # Runs also end where a text does, and where passages would reach into the next one.
+        edges = np.concatenate((offsets, offsets - width + 1)) - begin
+        first = np.unique(np.concatenate(([0], np.flatnonzero(at[1:] != at[:-1]) + 1, edges[(edges > 0) & (edges < len(at))])))
         end = np.concatenate((first[1:], [len(at)])) + width - 1
+        text = np.searchsorted(offsets, first + begin, "right") - 1
+        inside = first + begin + width <= offsets[text + 1]
+        first, end, text = first[inside], end[inside], text[inside]
         content = _mixed((sums[end] - sums[first]) * inverse[first])
-        yield np.stack([hashes[at[first]].view(np.int64), content.view(np.int64), first + begin, end - first])
+        yield np.stack([text, hashes[at[first]].view(np.int64), content.view(np.int64), first + begin - offsets[text], end - first])
 
 
 def _first_bytes(data: np.ndarray) -> np.ndarray:
@@ -167,11 +174,12 @@ def _runs(starts: np.ndarray) -> Iterator[tuple[int, int]]:
 def _fragment_rows(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text in enumerate(batch.column(1)):
-                for found in fragments(text.as_py() or b"", width):
-                    keys = batch.column(0).take(pa.array(np.full(found.shape[1], row)))
-                    yield pa.RecordBatch.from_arrays([keys, *map(pa.array, found)],
-                                                     ["text_key", "anchor", "content", "begin", "length"])
+            texts = batch.column(1).cast(pa.large_binary())
+            offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+            data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+            for text, *found in fragments(data, offsets - offsets[0], width):
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text)), *map(pa.array, found)],
+                                                 ["text_key", "anchor", "content", "begin", "length"])
     return run
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from hoodlens.llm import repeats
@@ -48,14 +49,15 @@ def _expected(texts, width):
 def test_every_passage_is_in_one_fragment(monkeypatch, size):
     monkeypatch.setattr(repeats, "SLICE", size)  # a small one cuts texts into many slices
     width, anchors = 80, {}
-    for text in _texts(width):
-        data, starts = (text or "").encode(), []
-        for found in repeats.fragments(data, width):
-            for anchor, _, begin, length in found.T.tolist():
-                for at in range(begin, begin + length - width + 1):
-                    starts.append(at)
-                    assert anchors.setdefault(data[at:at + width], anchor) == anchor
-        assert starts == list(range(len(data) - width + 1))
+    data = [(t or "").encode() for t in _texts(width)]
+    starts = {i: [] for i in range(len(data))}
+    offsets = np.cumsum([0] + [len(d) for d in data])
+    for found in repeats.fragments(np.frombuffer(b"".join(data), np.uint8), offsets, width):
+        for text, anchor, _, begin, length in found.T.tolist():
+            for at in range(begin, begin + length - width + 1):
+                starts[text].append(at)
+                assert anchors.setdefault(data[text][at:at + width], anchor) == anchor
+    assert starts == {i: list(range(len(d) - width + 1)) for i, d in enumerate(data)}
 
 
 @pytest.mark.parametrize("width, group_bytes", [(100, 1 << 20), (40, 1 << 20), (100, 300)])
