@@ -1,9 +1,10 @@
 """Command line: run one report over a folder of landed tables.
 
-    python -m hoodlens REPORT DATA_DIR [--output FOLDER] [--show N] [--master URL] [--ds DAY]
+    python -m hoodlens REPORT DATA_DIR [--output FOLDER] [--show N] [--master URL] [--ds DAY] [--sql TEXT]
 
 With ``--output`` the result is written as Parquet; otherwise the first rows
-are shown.  ``--ds`` names the snapshot day for reports that take one.  ``python -m hoodlens --list`` names the reports.
+are shown.  ``--ds`` names the snapshot day for reports that take one,
+and ``--sql`` the text for ``sql_over_views``.  ``python -m hoodlens --list`` names the reports.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
     parser.add_argument("--ds", help="snapshot day, as yyyy-MM-dd")
+    parser.add_argument("--sql", help="SQL text, for sql_over_views")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     reports = _reports()
@@ -38,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name:<{width}}  {summary}")
         return
     spark = build_session(args.master)
-    options = {"ds": args.ds} if args.ds else {}
+    options = {k: v for k, v in {"ds": args.ds, "sql": args.sql}.items() if v}
     result = reports[args.report](spark, args.data_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

@@ -270,3 +270,23 @@ def approx_gap_quantiles_by_zip(business: DataFrame, checkin: DataFrame,
     return merged.select(*NEIGHBOURHOOD, F.col("gaps").cast("long").alias("gaps"),
                          quantile_hours(0.5).alias("median_gap_hours"),
                          quantile_hours(0.9).alias("p90_gap_hours"))
+
+
+def delivered_chunks(checkin: DataFrame) -> DataFrame:
+    """Each delivered chunk once, with ``chunk``, a digest of its content.
+
+    A chunk that is delivered again has the same business and times, and so the same digest.
+    """
+    digest = F.sha2(F.concat_ws("\n", "business_id", "date"), 256)
+    return (checkin.where(F.col("date").isNotNull()).withColumn("chunk", F.substring(digest, 1, 32))
+            .dropDuplicates(["chunk"]))
+
+
+def landed_visits(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Single visits, ``(business_id, checkin_time, chunk)``, and the tokens that are no valid time.
+
+    Equal times are separate visits.
+    """
+    tokens = chunks.select("business_id", "chunk", F.explode(split_visits()).alias("token"))
+    invalid = tokens.where((F.col("token") != "") & parse_local_time("token").isNull())
+    return visit_times(chunks, "chunk").select("business_id", "checkin_time", "chunk"), invalid.select("business_id", "token", "chunk")

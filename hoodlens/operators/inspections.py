@@ -184,6 +184,15 @@ def conform_inspection(inspection: DataFrame) -> DataFrame:
     return inspection.select(*out)
 
 
+def constraint_breaks() -> list[tuple[str, str, Column]]:
+    """The declared rules that concern one row: rule, column, and whether the row breaks it."""
+    breaks = [("not_null", c, F.col(c).isNull()) for c in schemas.INSPECTION_NOT_NULL]
+    breaks += [("max_length", c, F.length(c) > n) for c, n in schemas.INSPECTION_MAX_LENGTH]
+    readers = [(schemas.INSPECTION_INT_COLUMNS, parse_int), (schemas.INSPECTION_DECIMAL_COLUMNS, parse_decimal_12_8),
+               (schemas.INSPECTION_DATETIME_COLUMNS, parse_local_time)]
+    return breaks + [("type", c, F.col(c).isNotNull() & read(c).isNull()) for columns, read in readers for c in columns]
+
+
 def audit_inspection(inspection: DataFrame) -> DataFrame:
     """Violations of the declared constraints per snapshot day and rule.
 
@@ -191,17 +200,7 @@ def audit_inspection(inspection: DataFrame) -> DataFrame:
     rule (rows beyond the first per permit and day) needs one more aggregate.
     Counters are unpivoted to one row per (day, rule, column).
     """
-    checks: list[tuple[str, str, Column]] = []
-    for c in schemas.INSPECTION_NOT_NULL:
-        checks.append(("not_null", c, F.col(c).isNull()))
-    for c, n in schemas.INSPECTION_MAX_LENGTH:
-        checks.append(("max_length", c, F.length(c) > n))
-    for c in schemas.INSPECTION_INT_COLUMNS:
-        checks.append(("type", c, F.col(c).isNotNull() & parse_int(c).isNull()))
-    for c in schemas.INSPECTION_DECIMAL_COLUMNS:
-        checks.append(("type", c, F.col(c).isNotNull() & parse_decimal_12_8(c).isNull()))
-    for c in schemas.INSPECTION_DATETIME_COLUMNS:
-        checks.append(("type", c, F.col(c).isNotNull() & parse_local_time(c).isNull()))
+    checks = constraint_breaks()
     counters = inspection.groupBy("ds").agg(
         *[F.count_if(cond).alias(f"v{i}") for i, (_, _, cond) in enumerate(checks)])
     keys = (inspection.groupBy("ds", "permit_number").agg(F.count(F.lit(1)).alias("n"))
@@ -219,3 +218,19 @@ def audit_inspection(inspection: DataFrame) -> DataFrame:
 def health_grade_conformed(inspection: DataFrame, ds: Day = None) -> DataFrame:
     """One day's snapshot with the declared column types and defaults, without ``ds``."""
     return conform_inspection(snapshot(inspection, ds)).drop("ds")
+
+
+def load_inspections(inspection: DataFrame, ds: Day = None) -> tuple[DataFrame, DataFrame]:
+    """One day's permits as (rows that keep the declared constraints, rows that break some).
+
+    Accepted rows have the declared column types and defaults, without ``ds``.  Rejected
+    rows keep their texts, with every rule they break and its column in ``broken``.  Lines
+    repeated within the day count once, so ``permit_number`` is unique over both.
+    """
+    day = snapshot(inspection, ds).select(*COLUMNS).dropDuplicates(["permit_number"])
+    broken = F.filter(F.array(*[F.when(F.coalesce(breaks, F.lit(False)), F.struct(
+        F.lit(rule).alias("rule"), F.lit(c).alias("column_name"))) for rule, c, breaks in constraint_breaks()]),
+        lambda b: b.isNotNull())
+    checked = day.withColumn("broken", broken)
+    accepted = conform_inspection(checked.where(F.size("broken") == 0).drop("broken"))
+    return accepted, checked.where(F.size("broken") > 0)

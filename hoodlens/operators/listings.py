@@ -100,3 +100,19 @@ def feed_changes(landed_feed: DataFrame, business: DataFrame) -> DataFrame:
         F.when(is_new, F.lit("new")).when(F.size(changed) > 0, F.lit("changed")).alias("change"),
         F.when(is_new, F.array().cast("array<string>")).otherwise(changed).alias("changed_fields"))
     return out.where(F.col("change").isNotNull())
+
+
+def merge_feed(business: DataFrame, landed_feed: DataFrame) -> DataFrame:
+    """The listing brought up to date with a newer landed feed, one row per business.
+
+    A business in the feed takes all its values from the feed's latest line, missing ones
+    too; every other business stays as listed.  Merging the same feed again changes nothing.
+
+    Listing and feed are compared in one aggregate, so each is shuffled once.
+    """
+    values = F.struct(*BUSINESS_ATTRIBUTES).alias("values")
+    rows = (business.select("business_id", F.lit(None).cast("long").alias("line_no"), values)
+            .union(landed_feed.select("business_id", "line_no", values)))
+    # A struct sorts before another when its line number is missing.
+    return (rows.groupBy("business_id").agg(F.max_by("values", F.struct("line_no")).alias("values"))
+            .select("business_id", "values.*"))

@@ -24,16 +24,14 @@ BAR_LABEL = "bars"
 SALON_SUFFIX = "salons"
 
 
-def neighborhood_profile(business: DataFrame, checkin: DataFrame, inspection: DataFrame,
-                         ds: Day = None, state: str | None = "nv") -> DataFrame:
-    """Counts of restaurants, bars and salons, mean stars, check-in hours and inspections.
+def neighbourhood_measures(business: DataFrame, inspection: DataFrame, ds: Day = None,
+                           state: str | None = "nv") -> DataFrame:
+    """Counts of restaurants, bars and salons, mean stars and inspections per neighbourhood.
 
-    Each business counts once.  The check-in interval counts every business once
-    and is in hours; inspection results come from strict pairs with graded
+    Each business counts once.  Inspection results come from strict pairs with graded
     permits of day ``ds``, each permit counted once per neighbourhood.
     """
-    in_state = nevada_rows(business, state)
-    listings = (in_state.dropDuplicates(["business_id"])
+    listings = (nevada_rows(business, state).dropDuplicates(["business_id"])
                 .select("business_id", *neighbourhood_keys(), "stars",
                         F.transform(F.split("categories", ","), label).alias("labels")))
 
@@ -46,10 +44,6 @@ def neighborhood_profile(business: DataFrame, checkin: DataFrame, inspection: Da
         F.count_if(has(lambda x: x == BAR_LABEL)).alias("bar_count"),
         F.count_if(has(lambda x: x.endswith(SALON_SUFFIX))).alias("salon_count"),
         F.avg("stars").alias("avg_stars"))
-    # Only this state's neighbourhoods are profiled, so only its listings join the
-    # per-business check-in summaries.
-    hours = (avg_checkin(in_state, checkin, seconds_per_unit=3600, weight_by_categories=False)
-             .withColumnRenamed("avg_hour", "avg_checkin_hours"))
     pairs = strict_pairs(business, inspection, ds, state=state)
     permits = (pairs.select(F.lower("city").alias("city"), F.lower("state").alias("state"),
                             F.lower("postal_code").alias("postal_code"),
@@ -57,12 +51,20 @@ def neighborhood_profile(business: DataFrame, checkin: DataFrame, inspection: Da
                .dropDuplicates([*NEIGHBOURHOOD, "permit_number"])
                .groupBy(*NEIGHBOURHOOD).agg(F.count(F.lit(1)).alias("graded_permits"),
                                             F.avg("demerits").alias("avg_demerits")))
-    out = join_on_keys(join_on_keys(mix, hours, NEIGHBOURHOOD, "left"),
-                       permits, NEIGHBOURHOOD, "left")
+    return (join_on_keys(mix, permits, NEIGHBOURHOOD, "left")
+            .withColumn("graded_permits", F.coalesce("graded_permits", F.lit(0))))
+
+
+def neighborhood_profile(business: DataFrame, checkin: DataFrame, inspection: DataFrame,
+                         ds: Day = None, state: str | None = "nv") -> DataFrame:
+    """The neighbourhood's measures with the mean hours between its businesses' check-ins."""
+    # Only this state's neighbourhoods are profiled, so only its listings join the
+    # per-business check-in summaries.
+    hours = (avg_checkin(nevada_rows(business, state), checkin, seconds_per_unit=3600, weight_by_categories=False)
+             .withColumnRenamed("avg_hour", "avg_checkin_hours"))
+    out = join_on_keys(neighbourhood_measures(business, inspection, ds, state), hours, NEIGHBOURHOOD, "left")
     return out.select(*NEIGHBOURHOOD, "business_count", "restaurant_count", "bar_count",
-                      "salon_count", "avg_stars", "avg_checkin_hours",
-                      F.coalesce("graded_permits", F.lit(0)).alias("graded_permits"),
-                      "avg_demerits")
+                      "salon_count", "avg_stars", "avg_checkin_hours", "graded_permits", "avg_demerits")
 
 
 def grade_mix_by_neighbourhood(business: DataFrame, inspection: DataFrame, ds: Day = None,

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoodlens import schemas
-from hoodlens.operators import categories, checkins, coverage, inspections, listings, matching, profile
+from hoodlens.operators import areas, categories, checkins, coverage, inspections, linking, listings, matching, profile
 from hoodlens.plans import nightly
-from hoodlens.session import publish_root, state_root
+from hoodlens.session import publish_root, separate_session, state_root
 from hoodlens.sinks import JdbcTables, ParquetTables, default_store
 from hoodlens.sources import archives, feed, raw, tables
 from hoodlens.streaming import checkin_hours, common, latest_grade, refresh
@@ -110,11 +110,22 @@ def avg_checkin_hours(spark: SparkSession, data_dir: str) -> DataFrame:
                                 seconds_per_unit=3600, weight_by_categories=False)
 
 
+def land_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single visits, landed in the ``visits`` table; chunks that it holds are not added again.
+
+    Tokens that are no valid time go to the ``invalid_visits`` table.
+    """
+    store = _source_store(spark, "checkins", data_dir)
+    visits, invalid = checkins.landed_visits(checkins.delivered_chunks(_checkin(spark, data_dir)))
+    store.append_new("invalid_visits", invalid, "chunk")
+    return store.append_new("visits", visits, "chunk").select("business_id", "checkin_time")
+
+
 # Inspections --------------------------------------------------------------
 
-def health_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_grade(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
     """Published ``health_grade``: the latest snapshot unchanged."""
-    return _publish(spark, "health_grade", inspections.health_grade(_inspection(spark, data_dir)))
+    return _publish(spark, "health_grade", inspections.health_grade(_inspection(spark, data_dir), ds))
 
 
 def latest_permit_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +148,9 @@ def permit_grade_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspections.permit_grade_history(_inspection(spark, data_dir))
 
 
-def grade_distribution_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_distribution_by_zip(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
     """Permits per five-digit ZIP and grade in the latest snapshot."""
-    return inspections.grade_distribution_by_zip(_inspection(spark, data_dir))
+    return inspections.grade_distribution_by_zip(_inspection(spark, data_dir), ds)
 
 
 def grade_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,24 +168,35 @@ def audit_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspections.audit_inspection(_inspection(spark, data_dir))
 
 
+def load_inspections(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
+    """A day's permits that keep the declared constraints, written to ``restaurant_establishments``.
+
+    The others go to ``restaurant_establishments_quarantine`` with the rules they break.
+    """
+    accepted, rejected = inspections.load_inspections(_inspection(spark, data_dir), ds)
+    # JDBC databases have no column type for lists, so this table is always Parquet.
+    ParquetTables(publish_root(spark)).overwrite("restaurant_establishments_quarantine", rejected)
+    return _publish(spark, "restaurant_establishments", accepted)
+
+
 # Matching -----------------------------------------------------------------
 
-def grade_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_review(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
     """Published ``grade_review`` for the latest snapshot."""
     return _publish(spark, "grade_review",
-                    matching.grade_review(_business(spark, data_dir), _inspection(spark, data_dir)))
+                    matching.grade_review(_business(spark, data_dir), _inspection(spark, data_dir), ds))
 
 
-def grade_review_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_review_strict(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
     """Business-to-grade pairs matched on name, five-digit ZIP and street address."""
     return matching.grade_review(
-        _business(spark, data_dir), _inspection(spark, data_dir), strict=True)
+        _business(spark, data_dir), _inspection(spark, data_dir), ds, strict=True)
 
 
-def grade_review_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_review_unmatched(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
     """Business-to-grade pairs, keeping Nevada businesses without a permit."""
     return matching.grade_review(
-        _business(spark, data_dir), _inspection(spark, data_dir), keep_unmatched=True)
+        _business(spark, data_dir), _inspection(spark, data_dir), ds, keep_unmatched=True)
 
 
 def _source_store(spark: SparkSession, job: str, data_dir: str) -> ParquetTables:
@@ -193,52 +215,52 @@ def grade_review_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("ds", *matching.REVIEW_COLUMNS)
 
 
-def orphan_permits(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_permits(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
     """Permits of the latest snapshot that no Nevada business matches strictly."""
-    return matching.orphan_permits(_business(spark, data_dir), _inspection(spark, data_dir))
+    return matching.orphan_permits(_business(spark, data_dir), _inspection(spark, data_dir), ds)
 
 
-def unmatched_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_restaurants(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
     """Nevada restaurants without a strictly matching permit."""
-    return matching.unmatched_restaurants(_business(spark, data_dir), _inspection(spark, data_dir))
+    return matching.unmatched_restaurants(_business(spark, data_dir), _inspection(spark, data_dir), ds)
 
 
-def demerits_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def demerits_by_category(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
     """Matched businesses and permits and mean demerits per category label."""
-    return matching.demerits_by_category(_business(spark, data_dir), _inspection(spark, data_dir))
+    return matching.demerits_by_category(_business(spark, data_dir), _inspection(spark, data_dir), ds)
 
 
-def stars_demerits_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stars_demerits_correlation(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
     """Per city, the correlation of star ratings with inspection demerits."""
     return matching.stars_demerits_correlation(
-        _business(spark, data_dir), _inspection(spark, data_dir))
+        _business(spark, data_dir), _inspection(spark, data_dir), ds)
 
 
-def chain_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def chain_collisions(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
     """Nevada name-and-ZIP groups with several businesses, and their graded permits."""
-    return matching.chain_collisions(_business(spark, data_dir), _inspection(spark, data_dir))
+    return matching.chain_collisions(_business(spark, data_dir), _inspection(spark, data_dir), ds)
 
 
-def match_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_clusters(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
     """Businesses and permits grouped into clusters of the name-and-ZIP match."""
-    return matching.match_clusters(_business(spark, data_dir), _inspection(spark, data_dir))
+    return matching.match_clusters(_business(spark, data_dir), _inspection(spark, data_dir), ds)
 
 
-def rating_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_by_grade(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
     """Matches, mean stars and mean demerits per inspection grade."""
     return matching.rating_by_grade(
-        matching.grade_review(_business(spark, data_dir), _inspection(spark, data_dir)))
+        matching.grade_review(_business(spark, data_dir), _inspection(spark, data_dir), ds))
 
 
-def neighborhood_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighborhood_profile(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
     """One profile row per Nevada neighbourhood for comparing areas."""
     return profile.neighborhood_profile(_business(spark, data_dir), _checkin(spark, data_dir),
-                                        _inspection(spark, data_dir))
+                                        _inspection(spark, data_dir), ds)
 
 
-def health_grade_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
+def health_grade_conformed(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
     """The latest snapshot with declared column types and defaults."""
-    return inspections.health_grade_conformed(_inspection(spark, data_dir))
+    return inspections.health_grade_conformed(_inspection(spark, data_dir), ds)
 
 
 def permit_match_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,16 +279,16 @@ def checkin_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.checkin_share_by_category(_business(spark, data_dir), _checkin(spark, data_dir))
 
 
-def neighborhood_profile_all_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighborhood_profile_all_states(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
     """The neighbourhood profile for every state at once."""
     return profile.neighborhood_profile(_business(spark, data_dir), _checkin(spark, data_dir),
-                                        _inspection(spark, data_dir), state=None)
+                                        _inspection(spark, data_dir), ds, state=None)
 
 
-def grade_mix_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_mix_by_neighbourhood(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
     """Strictly matched graded permits per neighbourhood and grade."""
     return profile.grade_mix_by_neighbourhood(
-        _business(spark, data_dir), _inspection(spark, data_dir))
+        _business(spark, data_dir), _inspection(spark, data_dir), ds)
 
 
 def category_mix_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,6 +302,27 @@ def monthly_checkins_by_neighbourhood(spark: SparkSession, data_dir: str) -> Dat
         _business(spark, data_dir), _checkin(spark, data_dir))
 
 
+def neighborhood_tree_map(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
+    """Nevada's cities, postal codes and labels as nested nodes with their businesses and inspections."""
+    return areas.neighborhood_tree_map(_business(spark, data_dir), _inspection(spark, data_dir), ds)
+
+
+def rank_neighborhoods(spark: SparkSession, data_dir: str, ds: inspections.Day = None,
+                       weights: dict[str, int] | None = None) -> DataFrame:
+    """Nevada neighbourhoods ranked by their places to go, ratings and inspections."""
+    return areas.rank_neighborhoods(_business(spark, data_dir), _inspection(spark, data_dir), ds, weights)
+
+
+def similar_neighborhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every area, the three Nevada postal codes with the most similar mix of businesses."""
+    return areas.similar_neighborhoods(_business(spark, data_dir))
+
+
+def link_permits_to_listings(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
+    """The listed business behind each permit, allowing for misspelt names and other suites."""
+    return linking.link_permits_to_listings(_business(spark, data_dir), _inspection(spark, data_dir), ds)
+
+
 # Listings -----------------------------------------------------------------
 
 def business_agg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,8 +332,24 @@ def business_agg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permits_and_listings_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed businesses and currently permitted establishments per ZIP, in SQL over views."""
-    raw.register_views(spark, {"business": _business(spark, data_dir), "inspection": _inspection(spark, data_dir)})
-    return spark.sql(coverage.PERMITS_AND_LISTINGS_BY_ZIP)
+    own = separate_session(spark)
+    raw.register_views(own, {"business": _business(own, data_dir), "inspection": _inspection(own, data_dir)})
+    return own.sql(coverage.PERMITS_AND_LISTINGS_BY_ZIP)
+
+
+def sql_over_views(spark: SparkSession, data_dir: str, ds: inspections.Day = None,
+                   sql: str = coverage.NEVADA_CITIES) -> DataFrame:
+    """The result of a SQL text over the views business, checkin and restaurant; by default Nevada's cities.
+
+    ``checkin`` has one row per visit (``business_id``, ``checkin_time``) and ``restaurant``
+    the inspection rows of day ``ds``.  The views are in a session of their own, so those
+    of ``spark`` stay as they are.
+    """
+    own = separate_session(spark)
+    raw.register_views(own, {
+        "business": _business(own, data_dir), "checkin": checkins.visit_times(_checkin(own, data_dir)),
+        "restaurant": inspections.snapshot(_inspection(own, data_dir), ds)})
+    return own.sql(sql)
 
 
 def business_agg_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,8 +426,19 @@ def feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.feed_changes(accepted, _business(spark, data_dir))
 
 
+def merge_business_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing brought up to date with the landed feed, written to ``business_merged``."""
+    accepted, _ = feed.land_business_feed(tables.read_business_feed(spark, data_dir))
+    return _publish(spark, "business_merged", listings.merge_feed(_business(spark, data_dir), accepted))
+
+
 # Archives, snapshots and publishing ---------------------------------------
 
+def archive_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per night: archives delivered, delivered again, missing, or holding another day's file."""
+    return archives.delivery_report(tables.read_inspection_archive(spark, data_dir))
+
+
 def read_inspection_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Establishment records of every nightly archive."""
     return archives.read_inspection_archives(tables.read_inspection_archive(spark, data_dir))
@@ -376,11 +446,12 @@ def read_inspection_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_inspection_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-partitioned snapshot table rebuilt from the distinct archives."""
-    records = archives.read_inspection_archives(
-        archives.distinct_archives(tables.read_inspection_archive(spark, data_dir)))
+    delivered = tables.read_inspection_archive(spark, data_dir)
+    records = archives.read_inspection_archives(archives.distinct_archives(delivered))
     store = _source_store(spark, "snapshots", data_dir)
     stored = store.overwrite_partitions(
-        "inspection_snapshots", records.select(*schemas.INSPECTION_COLUMNS, "ds"), "ds")
+        "inspection_snapshots", records.select(*schemas.INSPECTION_COLUMNS, "ds"), "ds",
+        days=[r.ds for r in delivered.select("ds").distinct().collect()])
     return stored.select(*schemas.INSPECTION_COLUMNS, "ds")
 
 

@@ -22,4 +22,9 @@ def reference_sql() -> dict[str, str]:
         for entry in sorted((root / folder).iterdir(), key=lambda e: e.name):
             if entry.name.endswith(".sql"):
                 statements[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    # A report's name in braces stands for its statement.
+    for name, text in statements.items():
+        for other in statements:
+            text = text.replace("{" + other + "}", statements[other])
+        statements[name] = text
     return statements

@@ -48,6 +48,15 @@ def build_session(master: str | None = None, app_name: str = "hoodlens",
     return builder.getOrCreate()
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster with the same settings but views of its own."""
+    other = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            other.conf.set(key, value)
+    return other
+
+
 def _warehouse(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hoodlens.session import JDBC_URL_CONF, checkpoint_root, publish_root
@@ -24,6 +25,13 @@ class TableStore:
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         raise NotImplementedError
 
+    def update(self, name: str, df: DataFrame) -> DataFrame:
+        """Overwrite a table with rows that may have been computed from it.
+
+        They are complete, in the checkpoint folder, before the old table is replaced.
+        """
+        return self.overwrite(name, materialize(df))
+
 
 class ParquetTables(TableStore):
     """Tables as Parquet folders ``<root>/<name>``."""
@@ -58,6 +66,17 @@ class ParquetTables(TableStore):
                 nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{column}={day}")
         return self.read(spark, name, df.schema)
 
+    def append_new(self, name: str, df: DataFrame, key: str) -> DataFrame:
+        """Append the rows of ``df`` whose ``key`` the table does not hold yet.
+
+        Adding the same rows again, in this run or a later one, changes nothing.
+        """
+        spark, path = df.sparkSession, self.path(name)
+        df.limit(0).write.mode("ignore").parquet(path)
+        df.join(self.read(spark, name, df.schema).select(key).distinct(), key, "left_anti") \
+            .select(*df.columns).write.mode("append").parquet(path)
+        return self.read(spark, name, df.schema)
+
     def read(self, spark: SparkSession, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The table; with ``schema`` also one that has no rows yet."""
         reader = spark.read.schema(schema) if schema else spark.read
@@ -70,11 +89,11 @@ class JdbcTables(TableStore):
     ``truncate=True`` keeps the existing table definition (declared types,
     indexes, grants) and only replaces its rows; otherwise overwrite drops and
     recreates the table from the DataFrame's schema.  ``num_partitions`` caps the
-    number of concurrent connections opened by the write.
+    number of concurrent connections that a write or a read opens.
     """
 
     def __init__(self, url: str, properties: dict[str, str] | None = None,
-                 truncate: bool = False, num_partitions: int | None = None):
+                 truncate: bool = False, num_partitions: int = 8):
         self.url = url
         self.properties = dict(properties or {})
         self.truncate = truncate
@@ -82,13 +101,26 @@ class JdbcTables(TableStore):
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         writer = df.write.mode("overwrite").option("truncate", str(self.truncate).lower())
-        if self.num_partitions:
-            writer = writer.option("numPartitions", str(self.num_partitions))
-        writer.jdbc(self.url, name, properties=self.properties)
+        writer.option("numPartitions", str(self.num_partitions)).jdbc(self.url, name, properties=self.properties)
         return self.read(df.sparkSession, name)
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.jdbc(self.url, name, properties=self.properties)
+    def read(self, spark: SparkSession, name: str, column: str | None = None) -> DataFrame:
+        """The table, read over ``num_partitions`` connections that split it by a whole-number column.
+
+        ``column`` is by default the first such column of the table; without one, or with a
+        single value in it, the table is read over one connection.
+        """
+        whole = spark.read.jdbc(self.url, name, properties=self.properties)
+        numbers = [f.name for f in whole.schema if isinstance(f.dataType, T.IntegralType)]
+        column = column or next(iter(numbers), None)
+        if not column or self.num_partitions < 2:
+            return whole
+        low, high = whole.agg(F.min(column), F.max(column)).first()
+        if low is None or low == high:
+            return whole
+        # Rows without a value are read with the first partition.
+        return spark.read.jdbc(self.url, name, column=column, lowerBound=low, upperBound=high + 1,
+                               numPartitions=self.num_partitions, properties=self.properties)
 
 
 def default_store(spark: SparkSession) -> TableStore:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import csv
 import functools
+import hashlib
 import io
 import sys
 import zipfile
@@ -138,3 +139,54 @@ def distinct_archives(archives: DataFrame) -> DataFrame:
     first = (prints.groupBy("digest")
              .agg(F.min_by("archive_name", F.struct("received_at", "archive_name")).alias("archive_name")))
     return archives.join(first.select("archive_name"), "archive_name", "left_semi")
+
+
+def _digest_members(batches, member: str = MEMBER):
+    for batch in batches:
+        digests = []
+        for content in batch.column("content"):
+            with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
+                found = member in archive.namelist()
+                # Read in parts, as a member may be far larger than its archive.
+                digest = hashlib.sha256()
+                with archive.open(member) if found else io.BytesIO() as raw:
+                    while part := raw.read(1 << 20):
+                        digest.update(part)
+                digests.append(digest.hexdigest() if found else None)
+        yield pa.RecordBatch.from_arrays([batch.column("archive_name"), pa.array(digests, pa.string())],
+                                         ["archive_name", "member_digest"])
+
+
+def member_digests(archives: DataFrame, member: str = MEMBER) -> DataFrame:
+    """``(archive_name, member_digest)``: SHA-256 of the CSV in each archive, null where there is none."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return (archives.select("archive_name", "content").repartition("archive_name")
+            .mapInArrow(functools.partial(_digest_members, member=member), "archive_name string, member_digest string"))
+
+
+def delivery_report(archives: DataFrame) -> DataFrame:
+    """What was delivered for each calendar day, from the first to the last day of any archive.
+
+    Per day: ``archives`` of different content and their ``redeliveries``, the first and last
+    time of arrival, the distinct ``permits`` recorded, and ``copied_archives``, how many of
+    the contents hold an establishment file that some archive of another day holds, too.
+    Days without an archive have zero counts, so missing nights show.
+    """
+    prints = archives.select("archive_name", "ds", "received_at", F.sha2("content", 256).alias("digest"))
+    contents = prints.groupBy("ds", "digest").agg(F.min("archive_name").alias("archive_name"), F.count("*").alias("n"),
+                                                  F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    distinct = archives.join(contents.select("archive_name"), "archive_name", "left_semi")
+    permits = (read_inspection_archives(distinct).select("ds", "permit_number")
+               .groupBy("ds").agg(F.count_distinct("permit_number").alias("permits")))
+    files = contents.select("ds", "archive_name").join(member_digests(distinct), "archive_name")
+    shared = (files.groupBy("member_digest").agg((F.min("ds") != F.max("ds")).alias("shared"))
+              .where("shared and member_digest is not null").select("member_digest"))
+    copied = files.join(shared, "member_digest").groupBy("ds").agg(F.count("*").alias("copied_archives"))
+    days = contents.groupBy("ds").agg(
+        F.count("*").alias("archives"), (F.sum("n") - F.count("*")).alias("redeliveries"),
+        F.min("first").alias("first_received"), F.max("last").alias("last_received"))
+    calendar = (archives.agg(F.min("ds").alias("low"), F.max("ds").alias("high")).where("low is not null")
+                .select(F.explode(F.sequence("low", "high")).alias("ds")))
+    return (calendar.join(days, "ds", "left").join(permits, "ds", "left").join(copied, "ds", "left")
+            .fillna(0, ["archives", "redeliveries", "permits", "copied_archives"])
+            .select("ds", "archives", "redeliveries", "first_received", "last_received", "permits", "copied_archives"))

@@ -44,12 +44,11 @@ def _double(v: Column, name: str) -> Column:
 
 def _whole_number(v: Column, name: str) -> Column:
     value = _field(v, name)
-    # A double would round a small fraction away, so decimals are tested as such.
-    exact = F.try_variant_get(value, "$", "decimal(38,20)")
+    # Decimals keep every digit as text, where a cast would round small fractions away.
+    exact = F.try_variant_get(value, "$", "string").rlike(r"^-?[0-9]+(\.0*)?$")
     rounded = F.try_variant_get(value, "$", "double")
-    whole = (_kind(value).rlike(NUMBER_KIND) & (rounded == F.floor(rounded))
-             & F.coalesce(exact % F.lit(1).cast("decimal(1,0)") == 0, F.lit(True)))
-    return F.when(whole, F.try_variant_get(value, "$", "bigint"))
+    whole = F.when(_kind(value).rlike("^(FLOAT|DOUBLE)$"), rounded == F.floor(rounded)).otherwise(exact)
+    return F.when(_kind(value).rlike(NUMBER_KIND) & whole, F.try_variant_get(value, "$", "bigint"))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:

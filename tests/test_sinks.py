@@ -32,6 +32,14 @@ def test_jdbc_overwrite_and_truncate(spark):
     assert keep.overwrite("hourly", first).count() == 1
 
 
+def test_jdbc_tables_are_read_in_partitions(spark):
+    store = JdbcTables(f"jdbc:derby:memory:test{uuid.uuid4().hex[:8]};create=true", {"driver": DERBY}, num_partitions=4)
+    rows = [(f"c{i}", i if i % 10 else None) for i in range(100)]
+    read = store.overwrite("counts", spark.createDataFrame(rows, "city string, n bigint"))
+    parts = read.rdd.glom().map(len).collect()
+    assert len(parts) == 4 and min(parts) > 10 and sorted(map(tuple, read.collect())) == sorted(rows)
+
+
 def test_publish_all_through_configured_jdbc(spark):
     import os
 
