@@ -26,6 +26,8 @@ from hoodlens.session import checkpoint_root
 BLOCK = 4096
 #: Pivots per label at most; few enough to measure every vector against all of them.
 MOST_PIVOTS = 64
+#: A label has one pivot for every so many times the root of its vectors' number.
+ROOTS_PER_PIVOT = 8
 
 
 def _unit(vectors: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -35,13 +37,13 @@ def _unit(vectors: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return rows / norms[:, None], norms
 
 
-def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """Rows of ``embeddings(vec_id, embedding, label)`` that can link with others."""
+def _vectors(embeddings: DataFrame) -> DataFrame:
+    """Rows of ``embeddings(vec_id, embedding, label)``, with ``usable``: whether they can link."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     nonzero = F.exists("embedding", lambda x: x != 0)
-    return (embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"),
-                               F.col("label").cast("string"))
-            .where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & nonzero))
+    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & nonzero
+    return (embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), F.col("label").cast("string"))
+            .withColumn("usable", F.coalesce(usable, F.lit(False))))
 
 
 def _cells(radius: float):
@@ -102,10 +104,12 @@ def embedding_links(embeddings: DataFrame, cosine: float = 0.93) -> DataFrame:
     Equal vectors of a label are one class, compared once and counted as often as they
     occur.  Vectors that are null, zero or empty, or hold null or non-finite components,
     link with nothing, nor do those with a null label or id; vectors of different lengths
-    are never compared.  Other columns are ignored.
+    are never compared.  Rows that repeat a ``vec_id`` count as vectors of their own.  Other
+    columns are ignored.
     """
     checkpoint_root(embeddings.sparkSession)
-    usable = usable_vectors(embeddings)
+    vectors = _vectors(embeddings)
+    usable = vectors.where("usable")
     classes = (usable.groupBy("label", "embedding")
                .agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies"))
                .withColumn("dims", F.size("embedding")).checkpoint())
@@ -119,7 +123,7 @@ def embedding_links(embeddings: DataFrame, cosine: float = 0.93) -> DataFrame:
         # A small random part of each label is enough to draw its pivots from.
         .where((F.pmod("draw", F.lit(1 << 20)) / float(1 << 20)) <= 8.0 * MOST_PIVOTS / F.col("n"))
         .withColumn("rank", F.row_number().over(drawn))
-        .where(F.col("rank") <= F.least(F.lit(MOST_PIVOTS), F.ceil(F.col("n") / BLOCK)))
+        .where(F.col("rank") <= F.least(F.lit(MOST_PIVOTS), F.ceil(F.sqrt("n") / ROOTS_PER_PIVOT)))
         .groupBy("label", "dims").agg(F.collect_list("embedding").alias("pivots")))
     celled = (classes.join(pivots, ["label", "dims"])
               .mapInPandas(_cells(math.sqrt(2 - 2 * cosine)),
@@ -140,8 +144,5 @@ def embedding_links(embeddings: DataFrame, cosine: float = 0.93) -> DataFrame:
     named = (classes.join(links, "class_id").join(groups, classes.class_id == groups.node, "left")
              .select("label", "embedding", "n_links", F.coalesce("component", "class_id").alias("component_id")))
     linked = usable.join(named, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
-    rest = (embeddings.select(F.col("vec_id").cast("long"))
-            .join(linked, "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component_id", "vec_id").alias("component_id")))
-    return rest.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+    alone = vectors.where("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return linked.union(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))

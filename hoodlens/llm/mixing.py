@@ -20,6 +20,7 @@ from hoodlens.llm.components import stored
 
 #: Documents that share a slice of a source's key range, on average.
 SLICE_ROWS = 10_000
+RESULTS = ["source_size", "target", "taken"]
 #: Parts in which rows that share an id are numbered.
 CHUNKS = 1000
 
@@ -80,7 +81,7 @@ def mix(documents: DataFrame, targets: DataFrame, seed: int = 0, cut_last: bool
     its sampling weight (null or not positive: 1).  ``targets(source, source_size, target)``
     comes from :func:`source_targets`.  Returns ``doc_id``, ``source``, ``size``,
     ``source_size``, ``target`` and ``taken``, the tokens taken with repeats, after any other
-    columns of ``documents``.
+    columns of ``documents``; one that is named like a result gives way to it.
 
     The last document of a budget is cut to meet it exactly, or with ``cut_last=False``
     taken whole if at least half of it fits.  Every row has a draw of its own.  It depends on
@@ -88,9 +89,13 @@ def mix(documents: DataFrame, targets: DataFrame, seed: int = 0, cut_last: bool
     reruns agree where ``identity`` tells documents apart.  A null source is a source of its own; documents without tokens are
     returned with 0 taken; rows that repeat a ``doc_id`` count as documents of their own.
     """
-    draw = (F.pmod(F.xxhash64(*identity, "copy", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weight = F.when(F.col("quality") > 0, F.col("quality")).otherwise(1.0)
-    others = [c for c in documents.columns if c not in ("doc_id", "source", "size", "quality")]
+    # In one struct, other columns cannot clash with those that the mix works with.
+    others = [c for c in documents.columns if c not in ("doc_id", "source", "size", "quality", *RESULTS)]
+    documents = documents.select("doc_id", "source", "size", "quality", F.struct(F.lit(1).alias("nothing"), *others).alias("others"),
+                                 *[F.col(c).alias(f"identity_{k}") for k, c in enumerate(identity)])
+    identity = [f"identity_{k}" for k in range(len(identity))]
+    draw = (F.pmod(F.xxhash64(*identity, "copy", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     keyed = _numbered(documents, identity).withColumn("sort_key", -F.log(draw) / weight)
 
     counts = documents.groupBy(F.col("source").alias("of")).agg(
@@ -118,5 +123,5 @@ def mix(documents: DataFrame, targets: DataFrame, seed: int = 0, cut_last: bool
         part = F.greatest(F.lit(0), F.least("size", left))
     else:
         part = F.when(2 * left >= F.col("size"), F.col("size")).otherwise(0)
-    return ordered.select(*others, "doc_id", "source", "size", "source_size", "target",
+    return ordered.select(*[F.col("others")[c].alias(c) for c in others], "doc_id", "source", "size", "source_size", "target",
                           (epochs * F.col("size") + part).cast("long").alias("taken"))

@@ -32,8 +32,8 @@ FEATURES = {"word_length": 0.1, "symbols": 0.08, "dup_lines": 0.12, "repeats": 0
 CHI2_MEDIAN, CHI2_CUT = 3.357, 48.5
 CORE_SHARE = 0.75
 STEPS = 3
-#: Groups with fewer documents are judged with the others of their language.
-LEAST_GROUP = 50
+#: A group's own centre and spread count as many documents, and its language's as this many.
+LANGUAGE_COUNTS = 50
 
 
 def _window_hashes(words: Column) -> Column:
@@ -99,12 +99,17 @@ def _with_distance(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return near.select(*rows.columns, _sum([F.col(f"z{i}") ** 2 for i in range(len(FEATURES))]).alias("d2"))
 
 
-def robust_distance(rows: DataFrame) -> DataFrame:
-    """Adds ``d2``, the squared robust distance within ``group``, to rows of ``FEATURES``.
+def _moments() -> list[str]:
+    """Names of a group's means and covariances."""
+    places = range(len(FEATURES))
+    return [f"m{i}" for i in places] + [f"s{i}{j}" for i in places for j in range(i + 1)]
+
+
+def robust_moments(rows: DataFrame) -> DataFrame:
+    """Mean and covariance of the core of every ``group``, ``(group, n, m.., s..)``.
 
-    Starts from medians and median deviations, then repeatedly refits mean and covariance
-    on the closest ``CORE_SHARE`` of each group.  Distances are scaled so that each
-    group's median matches a normal distribution's.
+    Starts from medians and median deviations, then repeatedly refits on the closest
+    ``CORE_SHARE`` of each group.
     """
     names = list(FEATURES)
     middle = stored(rows.groupBy("group").agg(
@@ -121,11 +126,34 @@ def robust_distance(rows: DataFrame) -> DataFrame:
         edge = stored(near.groupBy("group").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("edge")))
         core = near.join(edge, "group").where("d2 <= edge")
         groups = stored(core.groupBy("group").agg(
-            *[F.avg(n).alias(f"m{i}") for i, n in enumerate(names)],
+            F.count("*").alias("n"), *[F.avg(n).alias(f"m{i}") for i, n in enumerate(names)],
             *[F.covar_pop(names[i], names[j]).alias(f"s{i}{j}") for i in range(len(names)) for j in range(i + 1)]))
+    return groups
+
+
+def _blended(own: DataFrame, wide: DataFrame, columns: list[str]) -> DataFrame:
+    """Groups' figures drawn towards their languages', the more so the fewer documents they have."""
+    share = F.col("n") / (F.col("n") + LANGUAGE_COUNTS)
+    wide = wide.select(F.col("group").alias("language"), *[F.col(c).alias(f"wide_{c}") for c in columns])
+    return own.join(wide, "language").select("group", "n", "language", *[
+        (share * F.col(c) + (1 - share) * F.col(f"wide_{c}")).alias(c) for c in columns])
+
+
+def robust_distance(rows: DataFrame) -> DataFrame:
+    """Adds ``d2``, the squared robust distance within ``group``, to rows of ``FEATURES``.
+
+    Each group's mean and covariance are blended with those of its ``language`` by their
+    numbers of documents, so a small group is judged much like its language and a large one
+    by itself.  Distances are scaled so that medians match a normal distribution's.
+    """
+    languages = stored(rows.groupBy("group").agg(F.first("language").alias("language")))
+    as_wide = rows.drop("group").withColumnRenamed("language", "group")
+    groups = stored(_blended(robust_moments(rows).join(languages, "group"), robust_moments(as_wide), _moments()))
     near = _with_distance(rows, groups)
-    scale = stored(near.groupBy("group").agg(
-        F.greatest(F.lit(1.0), F.percentile_approx("d2", 0.5, 1000) / CHI2_MEDIAN).alias("scale")))
+    middle = F.percentile_approx("d2", 0.5, 1000).alias("middle")
+    scale = stored(_blended(near.groupBy("group").agg(F.count("*").alias("n"), middle).join(languages, "group"),
+                            near.groupBy(F.col("language").alias("group")).agg(middle), ["middle"])
+                   .select("group", F.greatest(F.lit(1.0), F.col("middle") / CHI2_MEDIAN).alias("scale")))
     return near.join(scale, "group").withColumn("d2", F.col("d2") / F.col("scale")).drop("scale")
 
 
@@ -151,10 +179,7 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
         F.sqrt(F.col("n_symbols") / F.col("n_words")).alias("symbols"),
         F.sqrt(F.col("n_dup_lines") / F.col("n_lines")).alias("dup_lines"),
         F.sqrt(F.col("n_repeat_words") / F.col("n_words")).alias("repeats"))
-    small = stored(judged.groupBy("whole").agg((F.count("*") < LEAST_GROUP).alias("small")))
-    grouped = (judged.join(small, "whole")
-               .withColumn("group", F.when(F.col("small"), F.col("language")).otherwise(F.col("whole")))
-               .drop("whole", "language", "small"))
+    grouped = judged.withColumnRenamed("whole", "group")
     results = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return (robust_distance(grouped).select(*results, "d2", (F.col("d2") <= CHI2_CUT).alias("kept"))
             .unionByName(rows.where("base_failed").select(

@@ -71,7 +71,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
                               state.alias("state"), F.col("headers").alias("own"))
 
     bodies = (records.where("kind = 'response' and status = 200")
-              .select(F.col("record_id").alias("response_id"), F.col("headers").alias("stored"), "body")
+              # A response that was stored twice counts once.
+              .dropDuplicates(["record_id"]).select(F.col("record_id").alias("response_id"), F.col("headers").alias("stored"), "body")
               .withColumn("resolved_by", F.lit("resolved")))
     nothing = F.create_map().cast("map<string,string>")
     fresh = F.map_filter(F.coalesce("own", nothing), lambda k, v: k.isin(PERMITTED))

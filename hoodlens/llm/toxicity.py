@@ -1,10 +1,9 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
 A lexical transducer turns each word into a symbol: insult, threat, target, negation,
-reported speech or other.  A second one reads the symbols of a clause and says what the
-clause does: it insults a target, threatens one, insults at large, or merely negates or
-reports an insult; it may do several of these.  A document's score weighs them by kind,
-so an isolated word counts for what is said with it.
+reported speech or other.  A second one starts at each insult and threat, reads the symbols
+before it and says what it does: it is reported, negated, aimed at a target, or made at
+large.  A document's score weighs them by kind, so a word counts for what is said with it.
 
 The grammar is fixed; its lexicon of insults and its weights are learned from labelled
 documents.
@@ -27,22 +26,22 @@ from hoodlens.session import checkpoint_root
 WORDS = {
     "T": "you your yourself he him she her they them u du dich dir ihr euch sie er tu toi te vous il elle "
          "ils tú ti usted ustedes él ella ellos",
-    "N": "not never no isn't aren't wasn't don't cannot nicht kein keine nie niemals pas jamais aucun nunca jamás",
+    "N": "not never no isn't aren't wasn't weren't don't doesn't didn't won't wouldn't can't cannot nicht kein keine nie niemals pas jamais aucun nunca jamás",
     "R": "said says say told called wrote quoted reported claims sagte sagt schrieb nannte dit disait écrit "
          "appelé dijo dice escribió llamó",
     "K": "kill hurt beat shoot stab strangle destroy töten umbringen schlagen tuer frapper matar golpear",
     "I": "idiot moron imbecile scumbag bastard loser stupid pathetic worthless disgusting "
          "trottel schwachkopf dummkopf crétin abruti connard imbécil estúpido cabrón",
 }
-#: What the words of a clause do, first match first.  A dot is any one word.
-KINDS = {
-    "reported": r"R.{0,8}[IK]",
-    "negated": r"N.{0,2}I",
-    "threat": r"K.{0,3}T",
-    "targeted": r"T.{0,4}I|I.{0,2}T",
-    "insult": r"I",
-}
-_CLAUSE = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
+#: What is said with an insult or a threat, by default worth this much in a score.
+KINDS = {"reported": 0.0, "negated": 0.0, "threat": 6.0, "targeted": 6.0, "insult": 6.0}
+#: An insult, or a threat with the target that must follow it.
+_SAID = re.compile(r"I|K(?=.{0,3}T)")
+#: The words before it that change what it does, and those around it that aim it at someone.
+_REPORTED, _NEGATED = re.compile(r"R.{0,8}$"), re.compile(r"N.{0,2}$")
+_TARGET_BEFORE, _TARGET_AFTER = re.compile(r"T.{0,4}$"), re.compile(r".{0,2}T")
+#: The score of a text without any of them is one in twenty.
+DEFAULT_BIAS = -math.log(19)
 _ORDER = {kind: at for at, kind in enumerate(KINDS)}
 #: Line breaks, and sentence marks that may stand without white space after them.
 _BREAKS = re.compile("[\n\r\v\f\x85\u2028\u2029。．｡！？；：।॥؟؛۔።…]+")
@@ -75,15 +74,30 @@ class Symbols(dict):
         return symbol
 
 
+def said_kind(clause: str, start: int) -> str:
+    """What the insult or threat at ``start`` of a clause's symbols does.
+
+    Being reported counts before being negated, and both before whom it is aimed at.
+    """
+    before = clause[max(0, start - 9):start]
+    if _REPORTED.search(before):
+        return "reported"
+    if _NEGATED.search(before):
+        return "negated"
+    if clause[start] == "K":
+        return "threat"
+    return "targeted" if _TARGET_BEFORE.search(before) or _TARGET_AFTER.match(clause, start + 1) else "insult"
+
+
 def clause_counts(text: str | None, symbols: Symbols) -> list[int]:
-    """Number of matches of each kind in the clauses of a whole text."""
+    """Number of insults and threats of each kind in the clauses of a whole text."""
     counts = [0] * len(KINDS)
     for line in _BREAKS.split(text) if text else ():
         line = "".join(map(symbols.__getitem__, line.split()))
         if "I" in line or "K" in line:
             for clause in line.split(";"):
-                for match in _CLAUSE.finditer(clause):
-                    counts[_ORDER[match.lastgroup]] += 1
+                for match in _SAID.finditer(clause):
+                    counts[_ORDER[said_kind(clause, match.start())]] += 1
     return counts
 
 
@@ -132,14 +146,21 @@ def _learn_lexicon(sample: DataFrame) -> frozenset[str]:
 
 
 def _learn_weights(counts: np.ndarray, toxic: np.ndarray, rows: np.ndarray) -> tuple[tuple[float, ...], float]:
-    """Logistic regression by Newton's method, lightly regularised."""
+    """Logistic regression by Newton's method, held lightly to the default weights.
+
+    So a kind that the labels hardly show stays near its default.  A toxic one that they do
+    not show at all weighs as much as the heaviest.
+    """
     x = np.column_stack([np.log2(1 + counts), np.ones(len(counts))])
-    w, ridge = np.zeros(x.shape[1]), np.diag([0.02] * (x.shape[1] - 1) + [0.002])
+    default = np.array([*KINDS.values(), DEFAULT_BIAS])
+    w, ridge = default.copy(), np.diag([0.02] * (x.shape[1] - 1) + [0.002])
     for _ in range(40):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         step = np.linalg.solve((x * (rows * p * (1 - p))[:, None]).T @ x + ridge,
-                               x.T @ (rows * (toxic - p)) - ridge @ w)
+                               x.T @ (rows * (toxic - p)) - ridge @ (w - default))
         w += np.clip(step, -2, 2)
+    toxic_kinds = default[:-1] > 0
+    w[:-1][toxic_kinds & (counts.sum(axis=0) == 0)] = w[:-1][toxic_kinds].max()
     return tuple(w[:-1].tolist()), float(w[-1])
 
 
@@ -164,6 +185,6 @@ def fit(documents: DataFrame, labels: DataFrame, sample_rows: int = 12_000) -> G
 
     seen = sample.groupBy(counted("text").alias("counts"), "toxic").count().toPandas()
     if seen.toxic.nunique() < 2:
-        return Grammar(lexicon, (0.0, 0.0, 6.0, 6.0, 6.0), -math.log(19))
+        return Grammar(lexicon, tuple(KINDS.values()), DEFAULT_BIAS)
     return Grammar(lexicon, *_learn_weights(
         np.array(seen["counts"].tolist(), float), seen.toxic.to_numpy(float), seen["count"].to_numpy(float)))

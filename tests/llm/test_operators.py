@@ -77,7 +77,7 @@ def test_near_duplicates_equal_all_pairs(documents, monkeypatch, block):
 
 
 def test_vectors_equal_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(embedding_links, "BLOCK", 16)  # several pivots and blocks
+    monkeypatch.setattr(embedding_links, "BLOCK", 16)  # several blocks
     rng = np.random.default_rng(3)
     rows = []
     for label in (0, 1):
@@ -95,6 +95,13 @@ def test_vectors_equal_all_pairs(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == {i: (len(links[i]), expected[i]) for i in links}
 
 
+def test_vectors_that_repeat_an_id_stay_single_rows(spark):
+    rows = [(1, [1.0, 0.0], 0)] * 3 + [(2, [0.0, 1.0], 0), (2, None, 0), (None, [1.0, 0.0], 0)]
+    got = embedding_links.embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0) for r in got.collect()) == \
+        [(0, 0, 0), (1, 2, 1), (1, 2, 1), (1, 2, 1), (2, 0, 2), (2, 0, 2)]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_piece_encoder_equals_whole_texts(name, monkeypatch):
     path = jobs.tokenizer_file(name)
@@ -161,6 +168,16 @@ def test_targets_and_mix(spark):
     assert {r.source: r.n for r in got} == {"a": 200, "b": 1267, None: 633} and all(r.over <= 0 for r in got)
 
 
+def test_mix_keeps_columns_of_any_name(spark):
+    rows = spark.createDataFrame([(i, "a", 1, None, i, -i) for i in range(50)],
+                                 "doc_id long, source string, size long, quality double, target long, copy long")
+    targets = spark.createDataFrame([("a", 50, 75.0)], "source string, source_size long, target double")
+    mixed = mixing.mix(rows.withColumnsRenamed({"copy": "of"}).withColumn("start", F.lit("x")), targets)
+    assert mixed.columns == ["of", "start", "doc_id", "source", "size", "source_size", "target", "taken"]
+    got = [tuple(r) for r in mixed.collect()]
+    assert all(r[0] == -r[2] and r[1] == "x" and r[6] == 75.0 for r in got) and sum(r[-1] for r in got) == 75
+
+
 def test_mix_draws_every_row_by_itself(spark):
     rows = spark.createDataFrame([(None, "a", 1, None)] * 3000, "doc_id long, source string, size long, quality double")
     numbered = mixing._numbered(rows.repartition(3), ["doc_id"])
@@ -207,6 +224,9 @@ def test_grammar_reads_clauses():
     assert reads("It is not stupid. What a clown!") == {"negated": 1, "insult": 1}
     assert reads("The report said that clown again") == {"reported": 1}
     assert reads("I will hurt you; the zzzzzing thing") == {"threat": 1, "insult": 1}
+    assert reads("You are not a clown.") == reads("I won't hurt you.") == {"negated": 1}
+    assert reads("He said you are a clown.") == reads("She told them he would kill him") == {"reported": 1}
+    assert reads("we beat the eggs") == {}
     # Made-up chats: one reported insult hides no direct ones.
     assert reads("the report said that clown\n" + "you are a clown\n" * 50) == {"reported": 1, "targeted": 50}
     assert reads("the report said that clown。you are a clown。") == {"reported": 1, "targeted": 1}
@@ -215,6 +235,17 @@ def test_grammar_reads_clauses():
     assert reads(None) == reads("") == reads("a calm day") == {}
 
 
+def test_kinds_that_labels_lack_keep_their_weight(spark):
+    # Made-up labelled texts: insults at someone are toxic, and nobody threatens.
+    rows = [(i, "you are an idiot" if i % 4 == 0 else f"a calm day number {i}", int(i % 4 == 0)) for i in range(200)]
+    rows += [(-1, "I will hurt you", None), (-2, "", None), (-3, "you are not an idiot", None)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    grammar = toxicity.fit(texts, texts.where("toxic is not null").select("doc_id", "toxic"))
+    score = {r.text: r.score for r in texts.select("text", grammar.score("text").alias("score")).collect()}
+    assert score["you are an idiot"] > 0.7 and score["I will hurt you"] > 0.5 > score["you are not an idiot"]
+    assert score[""] < 0.1
+
+
 def test_toxicity_on_held_out_documents(spark, sf_small):
     folder = os.path.join(os.path.dirname(sf_small), "sf0.1")
     scores = jobs.toxicity_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id") \
@@ -256,9 +287,10 @@ def test_revisits(spark):
             (5, "https://a.org/x", at(5), "revisit", 304, {"etag": "1"}, None),
             (6, "https://a.org/x", at(6), "revisit", 304, {"etag": "1"}, None),
             (7, "https://a.org/y", at(6), "revisit", 304, {}, None), (8, None, None, "revisit", 304, {}, None)]
+    rows += rows[:1]  # a response that was stored twice
     got = revisits.resolve_revisits(spark.createDataFrame(
         rows, "record_id long, url string, captured_at timestamp, kind string, status int, headers map<string,string>, body string"))
-    assert {r.record_id: (r.response_id, r.state, r.body) for r in got.collect()} == {
+    assert got.count() == 6 and {r.record_id: (r.response_id, r.state, r.body) for r in got.collect()} == {
         2: (1, "resolved", "one"), 3: (1, "resolved", "one"), 5: (1, "resolved", "one"), 6: (4, "changed", None),
         7: (None, "missing", None), 8: (None, "missing", None)}
     assert got.where("record_id = 2").first().headers == {"content-type": "t", "etag": "1", "date": "d"}
