@@ -3,7 +3,7 @@ business mix, ratings, check-in interval and inspection results."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoodlens.functions.text import label, neighbourhood_keys
@@ -24,6 +24,17 @@ BAR_LABEL = "bars"
 SALON_SUFFIX = "salons"
 
 
+def business_kinds() -> dict[str, Column]:
+    """Whether a listing is a restaurant, a bar or a salon, by its category labels."""
+    labels = F.transform(F.split("categories", ","), label)
+
+    def has(pred) -> Column:
+        return F.coalesce(F.exists(labels, pred), F.lit(False))
+
+    return {"restaurant": has(lambda x: x == RESTAURANT_LABEL), "bar": has(lambda x: x == BAR_LABEL),
+            "salon": has(lambda x: x.endswith(SALON_SUFFIX))}
+
+
 def neighbourhood_measures(business: DataFrame, inspection: DataFrame, ds: Day = None,
                            state: str | None = "nv") -> DataFrame:
     """Counts of restaurants, bars and salons, mean stars and inspections per neighbourhood.
@@ -33,17 +44,10 @@ def neighbourhood_measures(business: DataFrame, inspection: DataFrame, ds: Day =
     """
     listings = (nevada_rows(business, state).dropDuplicates(["business_id"])
                 .select("business_id", *neighbourhood_keys(), "stars",
-                        F.transform(F.split("categories", ","), label).alias("labels")))
-
-    def has(pred):
-        return F.coalesce(F.exists("labels", pred), F.lit(False))
-
+                        *[is_one.alias(kind) for kind, is_one in business_kinds().items()]))
     mix = listings.groupBy(*NEIGHBOURHOOD).agg(
-        F.count(F.lit(1)).alias("business_count"),
-        F.count_if(has(lambda x: x == RESTAURANT_LABEL)).alias("restaurant_count"),
-        F.count_if(has(lambda x: x == BAR_LABEL)).alias("bar_count"),
-        F.count_if(has(lambda x: x.endswith(SALON_SUFFIX))).alias("salon_count"),
-        F.avg("stars").alias("avg_stars"))
+        F.count(F.lit(1)).alias("business_count"), F.count_if("restaurant").alias("restaurant_count"),
+        F.count_if("bar").alias("bar_count"), F.count_if("salon").alias("salon_count"), F.avg("stars").alias("avg_stars"))
     pairs = strict_pairs(business, inspection, ds, state=state)
     permits = (pairs.select(F.lower("city").alias("city"), F.lower("state").alias("state"),
                             F.lower("postal_code").alias("postal_code"),

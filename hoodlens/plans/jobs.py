@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoodlens import schemas
-from hoodlens.operators import areas, categories, checkins, coverage, inspections, linking, listings, matching, profile
+from hoodlens.operators import areas, categories, checkins, coverage, inspections, linking, listings, matching, profile, reactions, walking
 from hoodlens.plans import nightly
 from hoodlens.session import publish_root, separate_session, state_root
 from hoodlens.sinks import JdbcTables, ParquetTables, default_store
@@ -323,6 +323,17 @@ def link_permits_to_listings(spark: SparkSession, data_dir: str, ds: inspections
     return linking.link_permits_to_listings(_business(spark, data_dir), _inspection(spark, data_dir), ds)
 
 
+def walking_distance_map(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
+    """Businesses and inspections within a kilometre of each spot on a map of Nevada."""
+    return walking.walking_distance_map(_business(spark, data_dir), _inspection(spark, data_dir), ds)
+
+
+def visits_around_inspections(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
+    """Visits in the four weeks before and after inspections, by the grade they gave."""
+    return reactions.visits_around_inspections(_business(spark, data_dir), _checkin(spark, data_dir),
+                                               _inspection(spark, data_dir), ds)
+
+
 # Listings -----------------------------------------------------------------
 
 def business_agg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,6 +472,24 @@ def publish_all(spark: SparkSession, data_dir: str, ds: inspections.Day = None)
                                _inspection(spark, data_dir), default_store(spark), ds)
 
 
+def publish_from_deliveries(spark: SparkSession, data_dir: str, ds: inspections.Day = None) -> DataFrame:
+    """The whole nightly run from the deliveries: feed, archives, then all tables; returns the profiles.
+
+    The feed is landed and merged into the listing, the archives update the stored
+    snapshots, and from both the four nightly outputs and the neighbourhood profile are
+    computed for day ``ds``, by default the latest stored, before any table is replaced.
+    """
+    listing = _publish(spark, "business_merged",
+                       listings.merge_feed(_business(spark, data_dir), land_business_feed(spark, data_dir)))
+    snapshots, visits = store_inspection_snapshots(spark, data_dir), _checkin(spark, data_dir)
+    day = inspections.resolve_day(snapshots, ds)
+    outputs = nightly.nightly_outputs(listing, visits, snapshots, day)
+    outputs["neighborhood_profile"] = found = profile.neighborhood_profile(listing, visits, snapshots, day)
+    store = default_store(spark)
+    nightly.publish(spark, outputs, store)
+    return store.read(spark, "neighborhood_profile").select(*found.columns)
+
+
 def publish_files(spark: SparkSession, data_dir: str, ds: inspections.Day = None,
                   folder: str | None = None) -> DataFrame:
     """The four nightly outputs as Parquet folders, by default under ``<publish dir>/files``."""
