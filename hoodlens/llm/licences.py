@@ -47,6 +47,10 @@ NOTICES = {
              "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
              "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
              "(at your option) any later version."],
+    "agpl": ["Licensed under the GNU Affero General Public License, version 3.", "SPDX-License-Identifier: AGPL-3.0-only",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+             "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+             "your option) any later version."],
     "bsd": ["Released under the BSD 3-Clause License.", "Licensed under the BSD license.",
             "Redistribution and use in source and binary forms, with or without modification, are permitted",
             "SPDX-License-Identifier: BSD-3-Clause",
@@ -60,6 +64,10 @@ NOTICES = {
                  "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "cc-by-nc-sa": ["Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons "
+                    "Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "cc-by-nc-nd": ["Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons "
+                    "Attribution-NonCommercial-NoDerivatives 4.0 International License."],
     "cc0": ["Released under CC0 1.0.", "To the extent possible under law, the author has waived all copyright and "
             "related rights to this work."],
 }

@@ -256,6 +256,19 @@ def test_toxicity_on_held_out_documents(spark, sf_small):
     assert shares[0] >= 0.99 and shares[1] >= 0.85
 
 
+def test_licences_that_differ_in_duties_differ_in_family(spark, sf_small):
+    corpus = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text")
+    free = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License."
+    commons = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    texts = {free.format(""): "gpl", free.format("Affero "): "agpl", commons.format(""): "cc-by", commons.format("-ShareAlike"): "cc-by-sa",
+             commons.format("-NonCommercial"): "cc-by-nc", commons.format("-NonCommercial-ShareAlike"): "cc-by-nc-sa",
+             commons.format("-NonCommercial-NoDerivatives"): "cc-by-nc-nd", "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa",
+             "Licensed under CC BY-NC 4.0.": "cc-by-nc"}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.family for r in licences.licence_notices(rows, licences.fit(corpus)).collect()}
+    assert [got.get(i) for i in range(len(texts))] == list(texts.values())
+
+
 def test_licence_notices(spark, sf_small):
     corpus = spark.read.parquet(f"{sf_small}/documents.parquet").select("doc_id", "text")
     texts = ["Some prose.\nReleased under the MIT License.", "licensed under the apache license, version 2.0", "A license to print money", None, ""]
