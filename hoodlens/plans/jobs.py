@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoodlens import schemas
-from hoodlens.operators import areas, categories, checkins, coverage, inspections, linking, listings, matching, profile, reactions, walking
+from hoodlens.operators import areas, categories, checkins, coverage, inspections, linking, listings, matching, profile, reactions, repair, walking
 from hoodlens.plans import nightly
 from hoodlens.session import publish_root, separate_session, state_root
 from hoodlens.sinks import JdbcTables, ParquetTables, default_store
@@ -443,6 +443,11 @@ def merge_business_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, "business_merged", listings.merge_feed(_business(spark, data_dir), accepted))
 
 
+def repair_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing with missing cities, states and postal codes filled in, written to ``business_repaired``."""
+    return _publish(spark, "business_repaired", repair.repair_locations(_business(spark, data_dir)))
+
+
 # Archives, snapshots and publishing ---------------------------------------
 
 def archive_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
