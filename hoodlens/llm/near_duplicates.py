@@ -20,15 +20,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoodlens.llm.components import connected_components
+from hoodlens.llm.components import connected_components, stored
 from hoodlens.session import checkpoint_root
 
 HALF_BAND = 4
 #: Shingles of one comparison task; larger groups are compared block by block.
 BLOCK_SHINGLES = 1 << 20
+#: Parts that the documents of one shingle set are dealt to when they learn their group.
+COPY_PARTS = 16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _EMPTY = np.zeros(0, np.uint64)
 
@@ -162,6 +164,10 @@ def _confirm(width: int, percent: int):
     return run
 
 
+def _part(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(COPY_PARTS)).cast("int")
+
+
 def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5,
                     miss: float = 0.002) -> DataFrame:
     """Near-duplicate groups of ``documents(doc_id, text)``.
@@ -186,16 +192,18 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5,
 
     # Documents with equal sets are one class, compared through its smallest member.
     classes = (signed.where("n_shingles > 0 and doc_id is not null")
-               .groupBy("digest").agg(F.min("doc_id").alias("first_id")))
+               .groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
     firsts = (classes.select(F.col("first_id").alias("doc_id"), "digest")
               .join(signed, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]))
 
     tables = (firsts.select("doc_id", F.explode("left_keys").alias("x"), "right_keys")
               .select("doc_id", "x", F.explode("right_keys").alias("y"))
               .select("doc_id", F.xxhash64("x", "y").alias("key")))
-    meeting = Window.partitionBy("key").orderBy("doc_id")
-    candidates = connected_components(
-        tables.select(F.col("doc_id").alias("a"), F.first("doc_id").over(meeting).alias("b")))
+    # Most keys belong to a single document.  Those that are shared are counted before they
+    # meet their documents, so a key of very many documents is not put in order by one task.
+    shared = stored(tables.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
+                    .where("b < last").select("key", "b"))
+    candidates = connected_components(tables.join(shared, "key").select(F.col("doc_id").alias("a"), "b"))
 
     members = candidates.join(firsts.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     blocks = (members.groupBy("component")
@@ -207,16 +215,18 @@ def near_duplicates(documents: DataFrame, percent: int = 80, width: int = 5,
               .select(F.col("node").alias("doc_id"), "component", "own", F.explode(others).alias("other"))
               .select("doc_id", "component", F.least("own", "other").alias("low"),
                       F.greatest("own", "other").alias("high")))
-    links = (texts.join(placed.hint("shuffle_hash"), "doc_id")
+    links = (texts.join(placed, "doc_id")
              .select("component", "low", "high", "doc_id", "text")
              .repartition("component", "low", "high")
              .sortWithinPartitions("component", "low", "high", "doc_id")
              .mapInArrow(_confirm(width, percent), "a long, b long"))
     groups = connected_components(links)
 
+    # A set of many copies is repeated for each part, so that its documents spread over tasks.
+    parts = F.when(F.col("copies") == 1, F.array(_part("first_id"))).otherwise(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1)))
     named = (classes.join(groups, classes.first_id == groups.node, "left")
-             .select("digest", F.coalesce("component", "first_id").alias("component_id")))
-    return (signed.join(named, "digest", "left")
+             .select("digest", F.coalesce("component", "first_id").alias("component_id"), F.explode(parts).alias("part")))
+    return (signed.withColumn("part", _part("doc_id")).join(named, ["digest", "part"], "left")
             .select("doc_id", "n_shingles",
                     F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
                     .otherwise(F.col("doc_id")).alias("component_id"))
