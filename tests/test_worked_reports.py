@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from hoodlens import schemas
-from hoodlens.operators import categories, checkins, inspections, listings, matching
+from hoodlens.operators import categories, checkins, inspections, listings, matching, profile
 from tests import fixtures
 from tests.compare import diff_rows
 
@@ -138,3 +138,22 @@ def test_feed_changes_compare_the_latest_line(spark, town):
     lines = [(1, *renamed), (5, *moved), (2, *b2), (3, "b7", *b3[1:])]
     same(listings.feed_changes(spark.createDataFrame(lines, schemas.BUSINESS_FEED_LANDED), town[0]),
          [("b1", "changed", ["address", "stars"]), ("b7", "new", [])])
+
+
+def test_neighbourhoods(spark, town):
+    business, visits, inspection = town
+    same(profile.grade_mix_by_neighbourhood(business, inspection), [(*VEGAS, "A", 1), (*VEGAS, "B", 1), (*HENDERSON, "A", 1)])
+    earlier = fixtures.inspection(spark, FIRST).where("permit_number = 'PR0000001'")
+    same(profile.grade_trend_by_neighbourhood(business, inspection.union(earlier)), [
+        (*VEGAS, FIRST, "A", 1), (*VEGAS, fixtures.DAY, "A", 1), (*VEGAS, fixtures.DAY, "B", 1), (*HENDERSON, fixtures.DAY, "A", 1)])
+    same(profile.monthly_checkins_by_neighbourhood(business, visits), [
+        (*VEGAS, NEW_YEAR, 7, 3), (*HENDERSON, NEW_YEAR, 1, 1), (*TORONTO, NEW_YEAR, 2, 1)])
+    same(profile.category_mix_by_neighbourhood(business), [
+        (*VEGAS, "restaurants", 2, 3.5), (*VEGAS, "bars", 1, 4.0), (*HENDERSON, "nail salons", 1, 2.5), (*HENDERSON, "bars", 1, 2.5),
+        (*TORONTO, "bars", 1, 4.5)])
+    same(profile.checkin_share_by_category(business, visits), [
+        (*VEGAS, "restaurants", 5, 5 / 7), (*VEGAS, "bars", 3, 3 / 7), (*HENDERSON, "nail salons", 1, 1.0), (*HENDERSON, "bars", 1, 1.0),
+        (*TORONTO, "bars", 2, 1.0)])
+    # The last permit's ZIP+4 equals no postal code.
+    same(matching.permit_match_history(business, inspection), [
+        (f"PR000000{i}", fixtures.DAY, n) for i, n in ((1, 2), (2, 2), (3, 1), (4, 0))])
