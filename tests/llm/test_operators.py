@@ -95,6 +95,26 @@ def test_vectors_equal_all_pairs(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got.collect()} == {i: (len(links[i]), expected[i]) for i in links}
 
 
+def test_near_vectors_meet_in_one_cell_and_few_are_copied():
+    rng, count = np.random.default_rng(4), 600
+    vectors = rng.normal(size=(count, 64))
+    vectors[count // 2:] = vectors[:count // 2] + rng.normal(size=(count // 2, 64)) * 0.3
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    batch = pa.RecordBatch.from_pydict({
+        "class_id": list(range(count)), "copies": [1] * count, "label": ["a"] * count, "dims": [64] * count,
+        "embedding": vectors.tolist(), "pivots": [vectors[:4].tolist()] * count})
+    (found,) = embedding_links._cells(np.sqrt(2 - 2 * 0.93))([batch])
+    # Even where no cell can be left out, each two cells are compared in one of them only.
+    assert len(found) <= 2.6 * count
+    cells = {}
+    for row in found.select(["class_id", "cell", "home"]).to_pylist():
+        cells.setdefault(row["class_id"], {})[row["cell"]] = row["home"]
+    near = [(a, b) for a, b in zip(*np.nonzero(vectors @ vectors.T >= 0.93)) if a < b]
+    assert len(near) > 200
+    for a, b in near:
+        assert sum(cells[a][c] or cells[b][c] for c in cells[a].keys() & cells[b].keys()) == 1
+
+
 def test_vectors_that_repeat_an_id_stay_single_rows(spark):
     rows = [(1, [1.0, 0.0], 0)] * 3 + [(2, [0.0, 1.0], 0), (2, None, 0), (None, [1.0, 0.0], 0)]
     got = embedding_links.embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
