@@ -59,6 +59,33 @@ def test_days_that_lose_all_rows_become_empty(spark, tmp_path):
     assert [tuple(r) for r in store.overwrite_partitions("t", rows(), "ds", days=[d1]).collect()] == [(2, d2)]
 
 
+def test_filled_days_are_replaced_and_the_others_become_empty(spark, tmp_path):
+    store = ParquetTables(str(tmp_path))
+    d1, d2, d3 = DAY, dt.date(2019, 7, 2), dt.date(2019, 7, 3)
+    rows = lambda *r: spark.createDataFrame(list(r), "v int, ds date")
+    store.overwrite_partitions("t", rows((1, d1), (2, d2), (3, d3)), "ds")
+    got = store.overwrite_partitions("t", rows((4, d1)), "ds", days=[d1, d2], filled={d1})
+    assert sorted(map(tuple, got.collect())) == [(3, d3), (4, d1)]
+
+
+def test_pairs_of_a_large_chain_are_shared_out_over_tasks(spark):
+    days = [DAY, dt.date(2019, 7, 2)]
+    business = spark.createDataFrame(
+        [(f"b{i}", "Taco Hut", f"{i} Main St", "Reno", "NV", "89501", None, None, 4.0, i, None) for i in range(20)]
+        + [("c", "Lone Grill", "1 Far Ln", "Reno", "NV", "89501", None, None, 4.0, 1, None)] * 2, schemas.BUSINESS)
+    permit = lambda ds, number, name: {"ds": ds, "permit_number": number, "restaurant_name": name, "zip_code": "89501",
+                                       "current_grade": "A", "current_demerits": number}
+    inspection = spark.createDataFrame(
+        [permit(ds, str(n), "TACO HUT") for ds in days for n in range(30)]
+        + [permit(DAY, "99", "Lone Grill")] * 2 + [permit(DAY, "98", "Unlisted")], schemas.INSPECTION)
+    assert matching.pairs_by_day(business, inspection) == {days[0]: 604, days[1]: 600}
+    pairs = matching.grade_review_backfill(business, inspection, slice_pairs=100)
+    got = pairs.select("ds", "address", "current_demerits", F.spark_partition_id().alias("task")).collect()
+    expected = [(ds, f"{i} Main St", n) for ds in days for i in range(20) for n in range(30)] + [(DAY, "1 Far Ln", 99)] * 4
+    assert sorted((r.ds, r.address, r.current_demerits) for r in got) == sorted(expected)
+    assert len({r.task for r in got if r.ds == DAY and r.address == "0 Main St"}) > 1
+
+
 def test_feed_accepts_only_lines_that_are_one_object(spark):
     lines = ['{"business_id":"a","review_count":12.0}', '{"business_id":"a"} garbage', '{"business_id":"a"}{"x":1}',
              '{"business_id":"a"},', '{"business_id":"a"},{"x":1}', '{"business_id":"a"}]', "",
