@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -19,6 +20,29 @@ def test_suffix_arrays_are_in_order(letters):
         assert repeats.suffix_array(text, length + 1).tolist() == sorted(range(length), key=lambda i: text[i:])
 
 
+@pytest.mark.parametrize("keys", [1, 5, 64])
+def test_suffixes_are_split_until_few_are_left(monkeypatch, keys):
+    monkeypatch.setattr(repeats, "SORT_KEYS", keys)
+    rng = random.Random(keys)
+    passage = bytes(rng.choice(b"ab\x00") for _ in range(60))
+    for text in [passage * 5, b"ab" * 90, b"\x00\x01" * 40 + b"\x00", passage + b"\x00\x01", b"\x00\x01\x00\x00" * 9]:
+        assert repeats.suffix_array(text, len(text) + 1).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+
+
+def test_sorting_a_large_group_needs_little_memory():
+    rng = random.Random(5)
+    passage = bytes(rng.choices(b"abcdefgh ", k=3000))
+    pieces = [passage + bytes([i]) for i in range(200)]
+    tracemalloc.start()
+    try:
+        found = repeats.repeated_starts(pieces, 400)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert all(f.tolist() == list(range(2601)) for f in found)
+    assert peak < 100 * sum(map(len, pieces))
+
+
 def _texts(width: int) -> list[str | None]:
     """Made-up texts with passages in common, at their ends, within one text, and overlapping."""
     rng = random.Random(width)
